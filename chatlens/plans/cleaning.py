@@ -170,3 +170,21 @@ CLEAN_LOG_DAY_SQL = (
     "WITH" + DELIVERED_LINES_SQL
     + "SELECT log_file, line_no, log_time, chat_group, sender, message FROM clean WHERE log_date = DATE '2025-04-18'"
 )
+
+STITCH_LINES_ACROSS_FILES_SQL = (
+    "WITH" + DELIVERED_LINES_SQL
+    + r""",
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY instance ORDER BY log_file, line_no) AS ord FROM split
+),
+assigned_x AS (
+  SELECT *, coalesce(max(CASE WHEN kind <> 'continuation' THEN ord END)
+      OVER (PARTITION BY instance ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 1) AS rec
+  FROM ordered
+)
+SELECT arg_min(log_file, ord) AS log_file, arg_min(line_no, ord) AS line_no, max(log_time) AS log_time,
+       max(chat_group) AS chat_group, max(sender) AS sender, string_agg(message, '' ORDER BY ord) AS message,
+       count(*) AS n_lines
+FROM assigned_x GROUP BY instance, rec
+"""
+)
