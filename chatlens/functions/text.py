@@ -92,6 +92,11 @@ def log_time_utc(log_time: Column | str) -> Column:
     )
 
 
+def trim_space(text: Column | str) -> Column:
+    """Trim leading and trailing white space, Unicode spaces included; inner spaces stay."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
 def code_points(text: Column | str) -> Column:
     """Length in Unicode code points."""
     return F.length(_col(text))
