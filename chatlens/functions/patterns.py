@@ -9,9 +9,9 @@ and ``(?s)`` lets ``.`` match any character, line separators included.
 PREFIX = r"^(\[\S+ \S+\]) \[INFO\]: "
 
 # System events the cleaning drops: file upload, member joins, member leaves.
-UPLOAD = PREFIX + r"群 (\S+) 内 (.+) 上传了文件: (.*)"
-JOIN = PREFIX + r"新成员 (\S+) 进入了群 (.*)"
-LEAVE = PREFIX + r"成员 (\S+) 离开了群 (.*)"
+UPLOAD = r"(?sU)" + PREFIX + r"群 (\S+) 内 (.+) 上传了文件: (.*)"
+JOIN = r"(?sU)" + PREFIX + r"新成员 (\S+) 进入了群 (.*)"
+LEAVE = r"(?sU)" + PREFIX + r"成员 (\S+) 离开了群 (.*)"
 SYSTEM = r"(?sU)" + PREFIX + r"(?:群 \S+ 内 .+ 上传了文件: |新成员 \S+ 进入了群 |成员 \S+ 离开了群 )"
 
 # Message headers: sent by the bot (sender 'self') and received (greedy sender).
@@ -21,8 +21,8 @@ RECEIVED = r"(?sU)" + PREFIX + r"收到群 (\S+) 内 (.+) 的消息: (.+)"
 # A header line of either kind, as a prefix test.
 HEADER_START = r"(?sU)^\[\S+ \S+\] \[INFO\]: (?:发送群 |收到群 )"
 
-# Any line opening with a bracketed level other than INFO.
-OTHER_LEVEL = r"(?sU)^\[[^\]]*\] \[(?!INFO\])[^\]]*\]"
+# Any line opening with a bracketed prefix and then a bracketed level other than INFO.
+OTHER_LEVEL = r"(?s)^\[[^\]]*\] \[(?!INFO\])[^\]]+\]"
 
 # The message id trailer: from the last ASCII '(' to the end, or, with no '(',
 # the last character.
