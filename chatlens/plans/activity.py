@@ -275,7 +275,7 @@ CROSS_INSTANCE_DUPLICATES_SQL = (
   WHERE sender IS NOT NULL AND sender <> 'self' AND regexp_matches(message, ' \((-?[0-9]+)\)$')
 )
 SELECT chat_group, msg_id, count(DISTINCT log_file) AS copies,
-       array_to_string(list_sort(list(DISTINCT log_file)), ',') AS files, count(DISTINCT message) = 1 AS same_text
+       list_sort(list(DISTINCT log_file)) AS files, count(DISTINCT message) = 1 AS same_text
 FROM ids GROUP BY chat_group, msg_id HAVING count(DISTINCT log_file) >= 2
 """
 )

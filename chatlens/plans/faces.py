@@ -99,7 +99,7 @@ occ AS (
 EXTRACT_FACE_IDS_SQL = (
     "WITH" + DELIVERED_LINES_SQL
     + r"""
-SELECT log_file, line_no, chat_group, array_to_string(regexp_extract_all(message, '\[CQ:face,id=([0-9]+)\]', 1), ',') AS face_ids,
+SELECT log_file, line_no, chat_group, regexp_extract_all(message, '\[CQ:face,id=([0-9]+)\]', 1) AS face_ids,
        len(regexp_extract_all(message, '\[CQ:face,id=([0-9]+)\]', 1)) AS n_faces
 FROM clean WHERE len(regexp_extract_all(message, '\[CQ:face,id=([0-9]+)\]', 1)) > 0
 """
@@ -108,7 +108,7 @@ FROM clean WHERE len(regexp_extract_all(message, '\[CQ:face,id=([0-9]+)\]', 1))
 COLLECT_TERMS_SQL = (
     "WITH" + DELIVERED_LINES_SQL + _OCCURRENCES_SQL
     + r"""
-SELECT log_date, chat_group, array_to_string(list_sort(list(face_id)), ',') AS face_ids, count(*) AS n
+SELECT log_date, chat_group, list_sort(list(face_id)) AS face_ids, count(*) AS n
 FROM occ GROUP BY log_date, chat_group
 """
 )

@@ -31,8 +31,6 @@ def joined(df, col):
 def test_face_jobs_match_reference(spark, sf001, odd, name, sql, array_col):
     for folder in (sf001, odd):
         got = getattr(faces, name)(spark, folder)
-        if array_col:
-            got = joined(got, array_col)
         helpers.assert_same(got, helpers.duck(folder), sql)
 
 
