@@ -28,21 +28,33 @@ def watched(messages: DataFrame, groups: DataFrame, label: str = "group_label")
 def distinct_texts(
     messages: DataFrame, by: Sequence[str] = (), keep_faces: bool = False, text: str = "message"
 ) -> DataFrame:
-    """Per ``by`` key, each distinct text (faces removed unless kept) and ``_mult``, its message count."""
+    """Per ``by`` key, each distinct text (faces removed unless kept) and ``_mult``, its message count.
+
+    The grouping combines repeats map-side, so a hot text never reaches one
+    task whole. Each distinct text then gets a compact 128-bit key
+    (``_h1, _h2``) for the segmentation rows to carry instead of the text,
+    and the texts are spread over the session's shuffle partitions: the
+    segmentation multiplies rows many times over, so the partition count is
+    fixed rather than left to adaptive coalescing of the small text shuffle.
+    """
     body = F.col(text) if keep_faces else strip_faces(text)
-    return (
+    counted = (
         messages.where(F.col(text).isNotNull())
         .select(*by, body.alias("_text"))
         .groupBy(*by, "_text")
         .agg(F.count(F.lit(1)).alias("_mult"))
+        .withColumn("_h1", F.xxhash64(F.lit(1), "_text"))
+        .withColumn("_h2", F.xxhash64(F.lit(2), "_text"))
     )
+    parts = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counted.repartition(parts, *by, "_h1", "_h2")
 
 
 def text_tokens(
     texts: DataFrame, lexicon: DataFrame, by: Sequence[str] = (), mode: str = "full"
 ) -> DataFrame:
-    """Tokens of distinct texts: ``by, _text, _mult, pos, len, word``."""
-    key = [*by, "_text", "_mult"]
+    """Tokens of distinct texts: ``by, _h1, _h2, _mult, pos, len, word``."""
+    key = [*by, "_h1", "_h2", "_mult"]
     segment = S.segment_full if mode == "full" else S.segment_precise
     return segment(texts, lexicon, key, text="_text")
 

@@ -116,6 +116,13 @@ def stitch_lines(parsed: DataFrame, across_files: bool = False, block_lines: int
     first line, the header fields, the messages of its lines concatenated in
     order with no separator, ``n_lines``, ``log_date`` and ``block``. The
     result stays clustered by ``(log_file, block)``.
+
+    Lines are shuffled once, by ``(log_file, block)``. A per-block summary
+    (first and last header, first line), one small row per block, gives each
+    block the last header of the blocks before it. Lines before a block's
+    first header belong to a record that started earlier; those few lines are
+    gathered separately and appended to their record's head piece by a join on
+    the block key.
     """
     seq = "instance" if across_files else "log_file"
     lines = parsed.withColumn("block", _block(F.col("line_no"), block_lines)).withColumn(
@@ -124,30 +131,40 @@ def stitch_lines(parsed: DataFrame, across_files: bool = False, block_lines: int
     head_pos = F.when(F.col("kind") != "continuation", F.col("_pos"))
     clustered = lines.repartition("log_file", "block")
 
-    in_block = (
-        Window.partitionBy("log_file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    positioned = clustered.withColumn("_head_in_block", F.max(head_pos).over(in_block))
-
     blocks = clustered.groupBy(seq, "log_file", "block") if across_files else clustered.groupBy("log_file", "block")
-    summary = blocks.agg(F.max(head_pos).alias("_last_head"), F.min("_pos").alias("_first_pos"))
+    summary = blocks.agg(
+        F.min(head_pos).alias("_first_head"), F.max(head_pos).alias("_last_head"), F.min("_pos").alias("_first_pos")
+    )
     ordered = Window.partitionBy(seq).orderBy("log_file", "block")
     summary = summary.select(
         "log_file",
         "block",
-        F.max("_last_head").over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-        F.min("_first_pos").over(Window.partitionBy(seq)).alias("_seq_first"),
-    )
-
-    assigned = positioned.join(summary, ["log_file", "block"]).withColumn(
-        "_rec", F.coalesce("_head_in_block", "_carry", "_seq_first")
+        "_first_head",
+        F.coalesce(
+            F.max("_last_head").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
+            F.min("_first_pos").over(Window.partitionBy(seq)),
+        ).alias("_carry"),
     )
 
     def ordered_concat(key: str) -> Column:
         parts = F.array_sort(F.collect_list(F.struct(key, "message")))
         return F.array_join(F.transform(parts, lambda p: p["message"]), "")
 
-    pieces = assigned.groupBy("log_file", "block", "_rec").agg(
+    def in_own_block(rec: Column) -> Column:
+        return (rec["log_file"] == F.col("log_file")) & (_block(rec["line_no"], block_lines) == F.col("block"))
+
+    # Head pieces: every line's record is the last header at or before it in
+    # the block, else the record carried in from earlier blocks.
+    in_block = (
+        Window.partitionBy("log_file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    assigned = (
+        clustered.withColumn("_head_in_block", F.max(head_pos).over(in_block))
+        .join(summary.select("log_file", "block", "_carry"), ["log_file", "block"])
+        .withColumn("_rec", F.coalesce("_head_in_block", "_carry"))
+        .where(in_own_block(F.col("_rec")))
+    )
+    heads = assigned.groupBy("log_file", "block", "_rec").agg(
         F.max("log_time").alias("log_time"),
         F.max("chat_group").alias("chat_group"),
         F.max("sender").alias("sender"),
@@ -155,15 +172,15 @@ def stitch_lines(parsed: DataFrame, across_files: bool = False, block_lines: int
         ordered_concat("line_no").alias("message"),
         F.count(F.lit(1)).alias("n_lines"),
     )
-    is_head_piece = (F.col("_rec.log_file") == F.col("log_file")) & (
-        _block(F.col("_rec.line_no"), block_lines) == F.col("block")
+
+    # Tails: lines before their block's first header whose record started in
+    # an earlier block, gathered per record in (file, line) order.
+    leading = clustered.join(summary, ["log_file", "block"]).where(
+        (F.col("_first_head").isNull() | (F.col("_pos") < F.col("_first_head"))) & ~in_own_block(F.col("_carry"))
     )
-    heads = pieces.where(is_head_piece)
     tails = (
-        pieces.where(~is_head_piece)
-        .withColumn("_order", F.struct("log_file", "block"))
-        .groupBy("_rec")
-        .agg(ordered_concat("_order").alias("_tail"), F.sum("n_lines").alias("_tail_lines"))
+        leading.groupBy(F.col("_carry").alias("_rec"))
+        .agg(ordered_concat("_pos").alias("_tail"), F.count(F.lit(1)).alias("_tail_lines"))
         .select(
             F.col("_rec.log_file").alias("log_file"),
             _block(F.col("_rec.line_no"), block_lines).alias("block"),

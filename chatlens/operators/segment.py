@@ -54,18 +54,20 @@ def longest_word(lexicon: DataFrame) -> int:
 
 
 def _candidates(atom_array: Column, k: int) -> Column:
-    """Every run of 1 to ``k`` consecutive atoms as ``(pos, len, word)``, pos from 0."""
+    """Every run of 1 to ``k`` consecutive atoms as ``(pos, len, word)``, pos from 0.
+
+    Each run is spelled from single-element lookups, so a position costs
+    O(k^2) whatever the message length. Runs past the end have a null word.
+    """
     n = F.size(atom_array)
 
     def at(p: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.lit(k), n - p))
-        return F.transform(
-            lengths,
-            lambda ln: F.struct(
-                p.cast("int").alias("pos"),
-                ln.cast("int").alias("len"),
-                F.array_join(F.slice(atom_array, p + 1, ln), "").alias("word"),
-            ),
+        items = [F.try_element_at(atom_array, p + F.lit(1 + j)) for j in range(k)]
+        return F.array(
+            *[
+                F.struct(p.cast("int").alias("pos"), F.lit(ln).alias("len"), F.concat(*items[:ln]).alias("word"))
+                for ln in range(1, k + 1)
+            ]
         )
 
     runs = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), at))
@@ -85,8 +87,10 @@ def segment_pieces(
     multi = lexicon.where(F.col("atoms") >= 2).select("word", F.lit(True).alias("_hit"))
     lookup = small_side(multi)
     with_atoms = df.where(F.col(text).isNotNull()).select(*key, atoms(text).alias("_atoms"))
-    cands = with_atoms.select(*key, F.explode(_candidates(F.col("_atoms"), k)).alias("_c")).select(
-        *key, F.col("_c.pos").alias("pos"), F.col("_c.len").alias("len"), F.col("_c.word").alias("word")
+    cands = (
+        with_atoms.select(*key, F.explode(_candidates(F.col("_atoms"), k)).alias("_c"))
+        .select(*key, F.col("_c.pos").alias("pos"), F.col("_c.len").alias("len"), F.col("_c.word").alias("word"))
+        .where(F.col("word").isNotNull())
     )
     if k < 2:
         return cands

@@ -133,7 +133,7 @@ def word_frequency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     by = ["log_date", "chat_group"]
     texts = K.distinct_texts(messages(spark, data_dir), by)
     toks = K.text_tokens(texts, lexicon(spark, data_dir), by)
-    per_text = toks.groupBy(*by, "_text", "_mult", "word").agg(F.count(F.lit(1)).alias("_n"))
+    per_text = toks.groupBy(*by, "_h1", "_h2", "_mult", "word").agg(F.count(F.lit(1)).alias("_n"))
     return per_text.groupBy(*by, "word").agg(
         F.sum(F.col("_n") * F.col("_mult")).cast("bigint").alias("frequency"),
         F.sum("_mult").cast("bigint").alias("messages"),
@@ -201,10 +201,10 @@ def word_cooccurrence(spark: SparkSession, data_dir: str, min_messages: int = 5)
     msgs = K.watched(messages(spark, data_dir), watch_groups(spark, data_dir))
     texts = K.distinct_texts(msgs)
     toks = K.text_tokens(texts, lexicon(spark, data_dir))
-    words = K.remove_stopwords(toks.select("_text", "_mult", "word").distinct(), stopwords(spark, data_dir))
+    words = K.remove_stopwords(toks.select("_h1", "_h2", "_mult", "word").distinct(), stopwords(spark, data_dir))
     support = words.groupBy("word").agg(F.sum("_mult").alias("_support")).where(F.col("_support") >= min_messages)
     frequent = words.join(support.select("word"), "word", "left_semi")
-    sets = frequent.groupBy("_text", "_mult").agg(F.array_sort(F.collect_list("word")).alias("_w"))
+    sets = frequent.groupBy("_h1", "_h2", "_mult").agg(F.array_sort(F.collect_list("word")).alias("_w"))
     pairs = F.flatten(
         F.transform(
             "_w",
@@ -221,10 +221,10 @@ def word_cooccurrence(spark: SparkSession, data_dir: str, min_messages: int = 5)
 def oov_terms(spark: SparkSession, data_dir: str, min_occurrences: int = 3) -> DataFrame:
     """Frequent runs of two or more uncovered Han atoms: candidates for new lexicon words."""
     texts = K.distinct_texts(messages(spark, data_dir), ["chat_group"])
-    key = ["chat_group", "_text", "_mult"]
+    key = ["chat_group", "_h1", "_h2", "_mult"]
     pieces = S.segment_pieces(texts, lexicon(spark, data_dir), key, text="_text")
     runs = S.uncovered_han_runs(pieces, key)
-    per_text = runs.groupBy("term", "chat_group", "_text", "_mult").agg(F.count(F.lit(1)).alias("_n"))
+    per_text = runs.groupBy("term", *key).agg(F.count(F.lit(1)).alias("_n"))
     out = per_text.groupBy("term").agg(
         F.sum(F.col("_n") * F.col("_mult")).cast("bigint").alias("occurrences"),
         F.sum("_mult").cast("bigint").alias("messages"),
