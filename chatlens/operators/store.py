@@ -1,0 +1,98 @@
+"""A keyed Parquet table that takes upserts, one immutable version per change.
+
+Versions live in ``<root>/v=<n>``; a one-row commit record per version in
+``<root>/_commits`` names the versions that are complete. Readers take the
+highest committed version, so a run that stops half-way leaves the table as
+it was. A merge that changes no row writes nothing, so rerunning the same
+input leaves the table untouched.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("rows", T.LongType())])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def current_version(spark: SparkSession, root: str) -> int:
+    """The highest committed version, 0 for a table with none."""
+    commits = f"{root}/_commits"
+    if not _exists(spark, commits):
+        return 0
+    value = spark.read.schema(COMMIT_SCHEMA).json(commits).agg(F.max("version")).first()[0]
+    return int(value or 0)
+
+
+def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The table at its latest committed version; empty with ``schema`` when new."""
+    version = current_version(spark, root)
+    if version == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/v={version}")
+
+
+def upsert(
+    spark: SparkSession,
+    root: str,
+    updates: DataFrame,
+    key: Sequence[str],
+    partition_by: Sequence[str] = (),
+) -> tuple[DataFrame, bool]:
+    """Merge ``updates`` into the table: new keys are inserted, existing keys replaced.
+
+    Returns the table after the merge and whether a new version was written.
+    ``updates`` must hold one row per key.
+    """
+    schema = updates.schema
+    current = read_store(spark, root, schema)
+    changed = updates.exceptAll(current.select(*updates.columns))
+    if changed.limit(1).count() == 0:
+        return current, False
+    kept = current.join(updates.select(*key), list(key), "left_anti")
+    merged = kept.unionByName(updates)
+    version = current_version(spark, root) + 1
+    writer = merged.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/v={version}")
+    table = spark.read.schema(schema).parquet(f"{root}/v={version}").select(*updates.columns)
+    rows = table.count()
+    spark.createDataFrame([(version, rows)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_commits")
+    return table, True
+
+
+def replace_partitions(
+    spark: SparkSession, root: str, updates: DataFrame, unit: Sequence[str], partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, bool]:
+    """Replace every row whose ``unit`` columns match a unit present in ``updates``.
+
+    The units of ``updates`` (for example whole files) are swapped as a
+    whole: rows of those units not in ``updates`` disappear.
+    """
+    schema = updates.schema
+    current = read_store(spark, root, schema)
+    units = updates.select(*unit).distinct()
+    touched = current.join(units, list(unit), "left_semi")
+    same = touched.exceptAll(updates).limit(1).count() == 0 and updates.exceptAll(touched).limit(1).count() == 0
+    if same:
+        return current, False
+    merged = current.join(units, list(unit), "left_anti").unionByName(updates)
+    version = current_version(spark, root) + 1
+    writer = merged.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/v={version}")
+    table = spark.read.schema(schema).parquet(f"{root}/v={version}").select(*updates.columns)
+    rows = table.count()
+    spark.createDataFrame([(version, rows)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_commits")
+    return table, True
