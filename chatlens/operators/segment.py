@@ -47,6 +47,11 @@ def scan_lexicon(entries: DataFrame, column: str = "entry") -> DataFrame:
     return words.withColumn("atoms", F.size(atoms("word")).cast("int"))
 
 
+def atoms_count(word: Column | str) -> Column:
+    """A word's length in atoms."""
+    return F.size(atoms(word)).cast("int")
+
+
 def longest_word(lexicon: DataFrame) -> int:
     """K: the longest lexicon word in atoms (a single aggregate value)."""
     value = lexicon.agg(F.max("atoms")).first()[0]
