@@ -145,7 +145,7 @@ def process(
     file_lines = history.join(touched_files, ["log_file", "log_date"], "left_semi")
     msgs = L.clean_logs(file_lines).select(*MESSAGE_COLUMNS)
     msgs.write.mode("errorifexists").partitionBy("log_date").parquet(f"{root}/messages/{folder}")
-    written = spark.read.parquet(f"{root}/messages/{folder}")
+    written = spark.read.schema(msgs.schema).parquet(f"{root}/messages/{folder}").select(*MESSAGE_COLUMNS)
     for name, fn in (derived or {}).items():
         fn(written).write.mode("errorifexists").parquet(f"{root}/derived/{name}/{folder}")
     touched.select("log_file").write.mode("errorifexists").parquet(f"{root}/files/{folder}")
