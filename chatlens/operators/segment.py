@@ -10,9 +10,9 @@ longest word in atoms.
 * Precise mode walks left to right, taking the longest match at each
   position, else the single atom.
 
-Candidates are built inside each row from the atom array, exploded, and
-probed against the lexicon with a broadcast hash join, so the message side
-is never shuffled for the lookup. Coverage is a running maximum over a
+Candidate runs are spelled from each atom and the atoms a window hands it,
+exploded, and probed against the lexicon with a broadcast hash join, so the
+message side is never shuffled for the lookup. Coverage is a running maximum over a
 window keyed by the message; when the caller's key holds the columns the
 input is already clustered by, that window needs no shuffle either.
 """
@@ -58,47 +58,36 @@ def longest_word(lexicon: DataFrame) -> int:
     return int(value or 0)
 
 
-def _candidates(atom_array: Column, k: int) -> Column:
-    """Every run of 1 to ``k`` consecutive atoms as ``(pos, len, word)``, pos from 0.
-
-    Each run is spelled from single-element lookups, so a position costs
-    O(k^2) whatever the message length. Runs past the end have a null word.
-    """
-    n = F.size(atom_array)
-
-    def at(p: Column) -> Column:
-        items = [F.try_element_at(atom_array, p + F.lit(1 + j)) for j in range(k)]
-        return F.array(
-            *[
-                F.struct(p.cast("int").alias("pos"), F.lit(ln).alias("len"), F.concat(*items[:ln]).alias("word"))
-                for ln in range(1, k + 1)
-            ]
-        )
-
-    runs = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), at))
-    return F.when(n > 0, runs).otherwise(F.array().cast(TOKEN_TYPE))
-
-
 def segment_pieces(
     df: DataFrame, lexicon: DataFrame, key: Sequence[str], text: str = "message"
 ) -> DataFrame:
     """All atoms and all matches of each text: ``key, pos, len, word``.
 
-    Rows with ``len = 1`` are atoms; longer rows are matches. Null and empty
-    texts give no rows. The lexicon must be distinct, as the join would
-    otherwise repeat matches.
+    Rows with ``len = 1`` are atoms; longer rows are matches. Atoms are
+    exploded with their positions; a window over each text hands every atom
+    the K - 1 atoms after it, and the runs of 1 to K atoms starting there are
+    spelled with ``concat``, all in generated code. Null and empty texts give
+    no rows. The lexicon must be distinct, as the join would otherwise repeat
+    matches.
     """
     k = max(longest_word(lexicon), 1)
-    multi = lexicon.where(F.col("atoms") >= 2).select("word", F.lit(True).alias("_hit"))
-    lookup = small_side(multi)
-    with_atoms = df.where(F.col(text).isNotNull()).select(*key, atoms(text).alias("_atoms"))
+    rows = df.where(F.col(text).isNotNull()).select(*key, F.posexplode(atoms(text)).alias("pos", "_a0"))
+    if k < 2:
+        return rows.select(*key, "pos", F.lit(1).alias("len"), F.col("_a0").alias("word"))
+    lookup = small_side(lexicon.where(F.col("atoms") >= 2).select("word", F.lit(True).alias("_hit")))
+    following = Window.partitionBy(*key).orderBy("pos")
+    ahead = rows.select(*key, "pos", "_a0", *[F.lead("_a0", j).over(following).alias(f"_a{j}") for j in range(1, k)])
+    runs = F.array(
+        *[
+            F.struct(F.lit(ln).alias("len"), F.concat(*[F.col(f"_a{j}") for j in range(ln)]).alias("word"))
+            for ln in range(1, k + 1)
+        ]
+    )
     cands = (
-        with_atoms.select(*key, F.explode(_candidates(F.col("_atoms"), k)).alias("_c"))
-        .select(*key, F.col("_c.pos").alias("pos"), F.col("_c.len").alias("len"), F.col("_c.word").alias("word"))
+        ahead.select(*key, "pos", F.explode(runs).alias("_c"))
+        .select(*key, "pos", F.col("_c.len").alias("len"), F.col("_c.word").alias("word"))
         .where(F.col("word").isNotNull())
     )
-    if k < 2:
-        return cands
     probed = cands.join(lookup, "word", "left")
     return probed.where((F.col("len") == 1) | F.col("_hit").isNotNull()).select(*key, "pos", "len", "word")
 
