@@ -22,13 +22,13 @@ CLEAN_COLUMNS = L.RECORD_COLUMNS
 def clean_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The clean message table, one row per received message.
 
-    Writes the table as Parquet partitioned by ``log_date`` and the four
-    message columns as a headerless CSV (edge white space kept) under the run
-    folder, then returns the table read back.
+    Writes the table as Parquet and the four message columns as a headerless
+    CSV (edge white space kept) under the run folder, then returns the table
+    read back.
     """
     out = run_folder(spark, "clean_logs", out_dir)
     msgs = L.clean_logs(tables.read_log_lines(spark, data_dir)).select(*CLEAN_COLUMNS, "log_date")
-    table = materialize(msgs, f"{out}/messages", partition_by=["log_date"])
+    table = materialize(msgs, f"{out}/messages")
     files.write_messages(table, f"{out}/csv")
     return table.select(*CLEAN_COLUMNS)
 

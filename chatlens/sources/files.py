@@ -8,23 +8,26 @@ round trip unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatlens.sources.tables import MESSAGES_SCHEMA
 
-# CSV options that keep every value exactly as written: no trimming, and an
-# empty quoted value stays an empty string rather than turning into null.
+# CSV options that keep every value exactly as written: no trimming of edge
+# white space, quotes escaped by doubling, and values may span lines. Writing
+# puts an empty string as "" and a null as nothing.
 CSV_EXACT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
-    "nullValue": None,
-    "emptyValue": '""',
     "multiLine": "true",
 }
 
+# Reading adds a null marker no text holds, so only an unquoted empty field
+# reads as null and a quoted "" stays an empty string.
+CSV_READ = {**CSV_EXACT, "nullValue": "\u0001"}
+
 FREQUENCY_SCHEMA = T.StructType(
     [T.StructField("word", T.StringType()), T.StructField("frequency", T.LongType())]
 )
@@ -44,8 +47,6 @@ def scan_logs(spark: SparkSession, glob: str) -> DataFrame:
         F.monotonically_increasing_id().alias("mono_id"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    from pyspark.sql import Window
-
     order = Window.partitionBy("log_file").orderBy("block_start", "mono_id")
     return raw.select(
         "log_file",
@@ -66,7 +67,7 @@ def write_messages(df: DataFrame, path: str) -> None:
     (
         df.select(*MESSAGES_SCHEMA.fieldNames())
         .write.mode("overwrite")
-        .options(**{k: v for k, v in CSV_EXACT.items() if v is not None})
+        .options(**CSV_EXACT)
         .csv(path)
     )
 
@@ -75,7 +76,7 @@ def scan_messages(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless four-column message CSV as declared strings."""
     return (
         spark.read.schema(MESSAGES_SCHEMA)
-        .options(**{k: v for k, v in CSV_EXACT.items() if v is not None})
+        .options(**CSV_READ)
         .csv(path)
     )
 
@@ -85,7 +86,7 @@ def write_frequencies(df: DataFrame, path: str) -> None:
     (
         df.select("word", "frequency")
         .write.mode("overwrite")
-        .options(**{k: v for k, v in CSV_EXACT.items() if v is not None})
+        .options(**CSV_EXACT)
         .csv(path)
     )
 
@@ -93,7 +94,7 @@ def write_frequencies(df: DataFrame, path: str) -> None:
 def scan_frequencies(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(FREQUENCY_SCHEMA)
-        .options(**{k: v for k, v in CSV_EXACT.items() if v is not None})
+        .options(**CSV_READ)
         .csv(path)
     )
 
@@ -101,7 +102,7 @@ def scan_frequencies(spark: SparkSession, path: str) -> DataFrame:
 def write_word_list(df: DataFrame, path: str, column: str = "word") -> None:
     """Write one word per line as text, overwriting ``path``.
 
-    Words holding a newline would split into two lines, so they are refused.
+    Null words are skipped; a word holding a newline would read back as two.
     """
     (
         df.select(F.col(column).alias("value"))
@@ -115,7 +116,8 @@ def write_word_list(df: DataFrame, path: str, column: str = "word") -> None:
 def scan_word_file(spark: SparkSession, path: str) -> DataFrame:
     """A word file as ``entry, line_no`` rows, one per line, untrimmed.
 
-    Text rather than CSV, as entries hold commas and quotes.
+    Text rather than CSV, as entries hold commas and quotes. ``line_no`` counts
+    lines within each file; a folder of several files gives ``file`` too.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"),
@@ -123,7 +125,5 @@ def scan_word_file(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("mono_id"),
         F.col("value").alias("entry"),
     )
-    from pyspark.sql import Window
-
-    order = Window.orderBy("file", "block_start", "mono_id")
-    return raw.select("entry", F.row_number().over(order).cast("bigint").alias("line_no"))
+    order = Window.partitionBy("file").orderBy("block_start", "mono_id")
+    return raw.select("file", "entry", F.row_number().over(order).cast("bigint").alias("line_no"))
