@@ -57,18 +57,23 @@ def committed_runs(spark: SparkSession, root: str) -> list[tuple[int, str, objec
     return [(r.run, r.folder, r.upto, r.batch_id) for r in rows]
 
 
-def _read_runs(spark: SparkSession, root: str, part: str, schema: T.StructType, runs) -> DataFrame | None:
-    frames = []
-    for run, folder, _, _ in runs:
-        path = f"{root}/{part}/{folder}"
-        if _exists(spark, path):
-            frames.append(spark.read.schema(schema).parquet(path).withColumn("_run", F.lit(run)))
-    if not frames:
+def _read_runs(
+    spark: SparkSession, root: str, part: str, schema: T.StructType, runs, days: list | None = None
+) -> DataFrame | None:
+    """Rows of ``part`` from the committed runs, with ``_run``; one scan of the folder.
+
+    Run folders are partitions (``run=<n>-<tag>``), so the committed ones are
+    picked by partition pruning; ``days`` prunes ``log_date`` partitions too.
+    """
+    base = f"{root}/{part}"
+    folders = [folder.split("=", 1)[1] for _, folder, _, _ in runs]
+    if not folders or not _exists(spark, base):
         return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    full = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
+    rows = spark.read.option("basePath", base).schema(full).parquet(base).where(F.col("run").isin(folders))
+    if days is not None:
+        rows = rows.where(F.col("log_date").isin(days))
+    return rows.withColumn("_run", F.split("run", "-")[0].cast("long")).drop("run")
 
 
 def _latest(spark: SparkSession, root: str, part: str, schema: T.StructType, runs) -> DataFrame | None:
@@ -126,7 +131,10 @@ def process(
     run = (runs[-1][0] if runs else 0) + 1
     folder = f"run={run:06d}-{uuid.uuid4().hex[:8]}"
     line_schema = tables.LOG_LINES_SCHEMA
-    stored = _read_runs(spark, root, "lines", line_schema, runs)
+    # Files are per day, so only the stored lines of the batch's days can
+    # clash with it or need cleaning again; a handful of dates per batch.
+    days = [r[0] for r in batch.select("log_date").distinct().collect()]
+    stored = _read_runs(spark, root, "lines", line_schema, runs, days=days)
 
     incoming = L.dedupe_deliveries(batch.select(*LINE_COLUMNS), with_stats=True).select(
         "log_file", "line_no", "line", "log_date", "instance", F.col("first_shipped_at").alias("shipped_at")
