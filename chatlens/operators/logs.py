@@ -236,6 +236,18 @@ def clean_records(records: DataFrame) -> DataFrame:
     return filter_messages(scrub_records(records))
 
 
+def clean_lines(lines: DataFrame, across_files: bool = False) -> DataFrame:
+    """Numbered lines read once each (for example from text files) to clean messages.
+
+    ``lines`` holds ``log_file, line_no, line`` and optionally ``log_date``
+    and ``instance``; no delivery dedupe is needed.
+    """
+    for name, value in (("log_date", F.lit(None).cast("date")), ("instance", F.lit(None).cast("string"))):
+        if name not in lines.columns:
+            lines = lines.withColumn(name, value)
+    return clean_records(stitch_lines(parse_lines(drop_system_events(lines)), across_files=across_files))
+
+
 def clean_logs(log_lines: DataFrame) -> DataFrame:
     """Delivered log lines to the clean message table.
 
