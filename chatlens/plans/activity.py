@@ -314,3 +314,41 @@ SELECT group_a, group_b, shared, shared / (sa.n + sb.n - shared) AS jaccard
 FROM p JOIN s sa ON sa.chat_group = group_a JOIN s sb ON sb.chat_group = group_b
 """
 )
+
+SYSTEM_EVENT_COUNTS_SQL = (
+    "WITH" + DELIVERED_LINES_SQL
+    + r""", sys AS (
+  SELECT log_date, line,
+    CASE WHEN regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: 群 S+ 内 .+ 上传了文件: ') THEN 'upload'
+         WHEN regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: 新成员 S+ 进入了群 ') THEN 'join'
+         ELSE 'leave' END AS kind
+  FROM dedup WHERE regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: (群 S+ 内 .+ 上传了文件: |新成员 S+ 进入了群 |成员 S+ 离开了群 )')
+), ev AS (
+  SELECT log_date, kind,
+    CASE kind WHEN 'upload' THEN regexp_extract(line, '(?s)^\[S+ S+\] \[INFO\]: 群 (S+) 内 (.+) 上传了文件: ', 1)
+              WHEN 'join' THEN regexp_extract(line, '(?s)^\[S+ S+\] \[INFO\]: 新成员 (S+) 进入了群 (.*)$', 2)
+              ELSE regexp_extract(line, '(?s)^\[S+ S+\] \[INFO\]: 成员 (S+) 离开了群 (.*)$', 2) END AS chat_group,
+    CASE kind WHEN 'upload' THEN regexp_extract(line, '(?s)^\[S+ S+\] \[INFO\]: 群 (S+) 内 (.+) 上传了文件: ', 2)
+              WHEN 'join' THEN regexp_extract(line, '(?s)^\[S+ S+\] \[INFO\]: 新成员 (S+) 进入了群 ', 1)
+              ELSE regexp_extract(line, '(?s)^\[S+ S+\] \[INFO\]: 成员 (S+) 离开了群 ', 1) END AS member
+  FROM sys
+)
+SELECT log_date, chat_group, count(*) FILTER (WHERE kind = 'join') AS joins, count(*) FILTER (WHERE kind = 'leave') AS leaves,
+       count(*) FILTER (WHERE kind = 'upload') AS uploads, count(DISTINCT member) AS distinct_members
+FROM ev GROUP BY log_date, chat_group
+""".replace("S+", r"[^\t\n\x0B\f\r\x{85}\p{Z}]+")
+)
+
+MARKUP_TYPE_COUNTS_SQL = (
+    "WITH" + DELIVERED_LINES_SQL
+    + r""", recs AS (SELECT * FROM scrubbed WHERE sender IS NOT NULL AND sender <> 'self'),
+seen_codes AS (
+  SELECT unnest(regexp_extract_all(raw_message, '\[CQ:([\pL\pN_]+)(\]|,[^\]]*\])', 1)) AS code_type FROM recs
+), kept_codes AS (
+  SELECT unnest(regexp_extract_all(message, '\[CQ:([\pL\pN_]+)(\]|,[^\]]*\])', 1)) AS code_type FROM recs
+  WHERE message <> '' AND NOT contains(message, '[CQ:json,')
+), s AS (SELECT code_type, count(*) AS seen FROM seen_codes GROUP BY 1),
+k AS (SELECT code_type, count(*) AS kept FROM kept_codes GROUP BY 1)
+SELECT s.code_type, s.seen, coalesce(k.kept, 0) AS kept FROM s LEFT JOIN k USING (code_type)
+"""
+)

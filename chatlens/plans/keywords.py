@@ -439,3 +439,43 @@ FROM seg_full GROUP BY grp, word"""
 )
 
 DEDUPE_WORD_LIST_SQL = "SELECT entry AS word, min(line_no) AS first_line_no, count(*) AS copies FROM stop_list GROUP BY entry"
+
+TFIDF_GROUP_KEYWORDS_SQL = (
+    "WITH" + DELIVERED_LINES_SQL + "," + LEXICON_SQL
+    + r""",
+seg_input AS (
+  SELECT struct_pack(log_file := log_file, line_no := line_no) AS id, chat_group AS grp,
+         regexp_replace(message, 'FACE', '', 'g') AS text FROM clean WHERE chat_group IS NOT NULL
+),""".replace("FACE", _FACE_RE2)
+    + SEGMENT_SQL
+    + """, tf AS (
+  SELECT grp AS chat_group, word, count(*) AS tf FROM seg_full WHERE word NOT IN (SELECT entry FROM stop_list) GROUP BY 1, 2
+), df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+g AS (SELECT count(DISTINCT chat_group) AS n FROM tf),
+scored AS (SELECT tf.chat_group, tf.word, tf.tf, df.df, tf.tf * ln((SELECT n FROM g) / df.df) AS score FROM tf JOIN df USING (word)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY chat_group ORDER BY score DESC, word) AS rank FROM scored)
+SELECT chat_group, rank, word, tf, df, score FROM ranked WHERE rank <= 20"""
+)
+
+OOV_TERMS_SQL = (
+    "WITH" + DELIVERED_LINES_SQL + "," + LEXICON_SQL
+    + r""",
+seg_input AS (
+  SELECT struct_pack(log_file := log_file, line_no := line_no) AS id, chat_group AS grp,
+         regexp_replace(message, 'FACE', '', 'g') AS text FROM clean
+),""".replace("FACE", _FACE_RE2)
+    + SEGMENT_SQL
+    + r""", cover AS (
+  SELECT *, max(CASE WHEN len >= 2 THEN pos + len END)
+    OVER (PARTITION BY id ORDER BY pos, len DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e
+  FROM seg_pieces
+), free AS (
+  SELECT id, grp, pos, word FROM cover WHERE len = 1 AND (e IS NULL OR e <= pos) AND regexp_matches(word, '^\p{Han}$')
+), isl AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY id ORDER BY pos) AS island FROM free
+), runs AS (
+  SELECT id, any_value(grp) AS grp, string_agg(word, '' ORDER BY pos) AS term, count(*) AS n FROM isl GROUP BY id, island
+)
+SELECT term, count(*) AS occurrences, count(DISTINCT id) AS messages, count(DISTINCT grp) AS groups
+FROM runs WHERE n >= 2 GROUP BY term HAVING count(*) >= 3"""
+)
