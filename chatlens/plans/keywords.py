@@ -479,3 +479,46 @@ seg_input AS (
 SELECT term, count(*) AS occurrences, count(DISTINCT id) AS messages, count(DISTINCT grp) AS groups
 FROM runs WHERE n >= 2 GROUP BY term HAVING count(*) >= 3"""
 )
+
+RISING_KEYWORDS_SQL = (
+    "WITH" + DELIVERED_LINES_SQL + "," + LEXICON_SQL + "," + _WATCHED_LOG_INPUT_SQL + "," + SEGMENT_SQL
+    + """, daily AS (
+  SELECT grp AS log_date, word, count(*) AS frequency FROM seg_full
+  WHERE word NOT IN (SELECT entry FROM stop_list) GROUP BY grp, word
+), base AS (
+  SELECT d.log_date, d.word, d.frequency,
+         coalesce((SELECT sum(p.frequency) FROM daily p WHERE p.word = d.word
+                   AND p.log_date BETWEEN d.log_date - INTERVAL 7 DAY AND d.log_date - INTERVAL 1 DAY), 0) / 7.0 AS baseline
+  FROM daily d
+  WHERE d.log_date >= (SELECT min(log_date) FROM log_lines) + INTERVAL 7 DAY
+)
+SELECT log_date, word, frequency, baseline, CASE WHEN baseline > 0 THEN frequency / baseline END AS ratio
+FROM base WHERE frequency >= 10 AND frequency >= 3 * baseline"""
+)
+
+KEYWORD_SHIFT_SQL = (
+    "WITH" + DELIVERED_LINES_SQL + "," + LEXICON_SQL + "," + _ARCHIVE_INPUT_SQL + "," + SEGMENT_SQL.rstrip()
+    + _ARCHIVE_COUNTS_SQL
+    + r""", seg_input2 AS (
+  SELECT struct_pack(log_file := log_file, line_no := line_no) AS id, regexp_replace(message, 'FACE', '', 'g') AS text FROM clean
+  WHERE chat_group IN (SELECT group_label FROM watch_groups)
+), a2 AS (SELECT id, regexp_extract_all(text, 'ATOM') AS a FROM seg_input2),
+p2 AS (SELECT id, a, unnest(generate_series(1, len(a))) AS p FROM a2),
+c2 AS (
+  SELECT id, CAST(p - 1 AS INTEGER) AS pos, CAST(l AS INTEGER) AS len, array_to_string(a[p:p + l - 1], '') AS word
+  FROM (SELECT id, a, p, unnest(generate_series(1, least((SELECT k FROM kmax), len(a) - p + 1))) AS l FROM p2)
+), pc2 AS (SELECT * FROM c2 WHERE len = 1 OR word IN (SELECT word FROM lexicon WHERE atoms >= 2)),
+f2 AS (
+  SELECT word FROM (SELECT *, max(CASE WHEN len >= 2 THEN pos + len END)
+    OVER (PARTITION BY id ORDER BY pos, len DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e FROM pc2)
+  WHERE len >= 2 OR e IS NULL OR e <= pos
+), after AS (SELECT word, count(*) AS frequency FROM f2 WHERE word NOT IN (SELECT entry FROM stop_list) GROUP BY word),
+j AS (
+  SELECT coalesce(b.word, a.word) AS word, coalesce(b.frequency, 0) AS bc, coalesce(a.frequency, 0) AS ac
+  FROM report b FULL JOIN after a ON a.word = b.word
+)
+SELECT word, bc AS before_count, ac AS after_count, bc / (SELECT sum(frequency) FROM report) AS before_share,
+       ac / (SELECT sum(frequency) FROM after) AS after_share,
+       ac / (SELECT sum(frequency) FROM after) - bc / (SELECT sum(frequency) FROM report) AS delta
+FROM j""".replace("FACE", _FACE_RE2).replace("ATOM", _ATOM_RE2)
+)
