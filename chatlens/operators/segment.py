@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import patterns as P
 from chatlens.functions.text import trim_space
-from chatlens.operators.joins import small_side
+from chatlens.operators.joins import BROADCAST_ROW_LIMIT
 
 TOKEN_TYPE = "array<struct<pos:int,len:int,word:string>>"
 
@@ -70,11 +70,15 @@ def segment_pieces(
     no rows. The lexicon must be distinct, as the join would otherwise repeat
     matches.
     """
-    k = max(longest_word(lexicon), 1)
+    multi = lexicon.where(F.col("atoms") >= 2).select("word", "atoms")
+    # One small job gives both K and the size check for broadcasting.
+    longest, words = multi.agg(F.max("atoms"), F.count(F.lit(1))).first()
+    k = max(int(longest or 0), 1)
     rows = df.where(F.col(text).isNotNull()).select(*key, F.posexplode(atoms(text)).alias("pos", "_a0"))
     if k < 2:
         return rows.select(*key, "pos", F.lit(1).alias("len"), F.col("_a0").alias("word"))
-    lookup = small_side(lexicon.where(F.col("atoms") >= 2).select("word", F.lit(True).alias("_hit")))
+    hits = multi.select("word", F.lit(True).alias("_hit"))
+    lookup = F.broadcast(hits) if words <= BROADCAST_ROW_LIMIT else hits
     following = Window.partitionBy(*key).orderBy("pos")
     ahead = rows.select(*key, "pos", "_a0", *[F.lead("_a0", j).over(following).alias(f"_a{j}") for j in range(1, k)])
     runs = F.array(
