@@ -110,26 +110,39 @@ def full_mode(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
 def precise_mode(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
     """One non-overlapping split, the longest match at each reached position.
 
-    The longest piece at each position is found by a window; the walk is a
-    left-to-right fold over the message's sorted pieces.
+    An atom that no match spans from the left and none starts at is always
+    reached (no step can jump over it) and always taken alone, so it is
+    emitted directly. Only the remaining pieces, the longest at each of
+    their positions, go through the left-to-right walk, a fold over each
+    message's sorted pieces: a piece is taken when it starts at or after the
+    end of the last piece taken.
     """
-    best = pieces.withColumn("_best", F.max("len").over(Window.partitionBy(*key, "pos"))).where(
-        F.col("len") == F.col("_best")
+    is_match = F.col("len") >= 2
+    order = Window.partitionBy(*key).orderBy("pos")
+    reach = F.max(F.when(is_match, F.col("pos") + F.col("len"))).over(
+        order.rangeBetween(Window.unboundedPreceding, -1)
     )
-    gathered = best.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("pos", "len", "word"))).alias("_p"))
+    marked = pieces.select(
+        *key, "pos", "len", "word", reach.alias("_reach"), F.max("len").over(order.rangeBetween(0, 0)).alias("_best")
+    )
+    alone = (F.col("_reach").isNull() | (F.col("_reach") <= F.col("pos"))) & (F.col("_best") == 1)
+    lone = marked.where(alone).select(*key, "pos", "len", "word")
+    rest = marked.where(~alone & (F.col("len") == F.col("_best")))
+    gathered = rest.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("pos", "len", "word"))).alias("_p"))
     start = F.struct(F.lit(0).alias("next"), F.array().cast(TOKEN_TYPE).alias("out"))
     walk = F.aggregate(
         "_p",
         start,
         lambda acc, x: F.when(
-            x["pos"] == acc["next"],
+            x["pos"] >= acc["next"],
             F.struct((x["pos"] + x["len"]).alias("next"), F.array_append(acc["out"], x).alias("out")),
         ).otherwise(acc),
         lambda acc: acc["out"],
     )
-    return gathered.select(*key, F.explode(walk).alias("_t")).select(
+    walked = gathered.select(*key, F.explode(walk).alias("_t")).select(
         *key, F.col("_t.pos").alias("pos"), F.col("_t.len").alias("len"), F.col("_t.word").alias("word")
     )
+    return lone.unionByName(walked)
 
 
 def segment_full(df: DataFrame, lexicon: DataFrame, key: Sequence[str], text: str = "message") -> DataFrame:
