@@ -186,3 +186,9 @@ def test_number_lines_is_consecutive(spark, sf001):
     n = out.count()
     stats = out.agg(F.min("idx"), F.max("idx"), F.countDistinct("idx")).first()
     assert (stats[0], stats[1], stats[2]) == (0, n - 1, n)
+
+
+@pytest.mark.parametrize("block", [1, 5])
+def test_number_lines_with_small_blocks_matches_reference(spark, odd, block):
+    lines = L.drop_system_events(L.dedupe_deliveries(tables.read_log_lines(spark, odd)))
+    helpers.assert_same(L.number_lines(lines, block_lines=block), helpers.duck(odd), cleaning.NUMBER_LINES_SQL)
