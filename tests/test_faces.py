@@ -58,3 +58,13 @@ def test_collect_terms_sorts_by_code_point(spark):
     occ = spark.createDataFrame([("g", "14"), ("g", "100"), ("g", "14"), (None, "2")], "chat_group string, face_id string")
     got = {r.chat_group: (r.face_ids, r.n) for r in FO.collect_terms(occ, ["chat_group"]).collect()}
     assert got == {"g": (["100", "14", "14"], 3), None: (["2"], 1)}
+
+
+def test_face_report_from_csv_export(spark, odd, scratch_dir):
+    from chatlens.sources import files, tables
+
+    files.write_messages(tables.read_archived_messages(spark, odd), f"{scratch_dir}/export")
+    from_csv = faces.face_report(spark, odd, csv_path=f"{scratch_dir}/export")
+    assert helpers.rows_of(from_csv) == helpers.rows_of(faces.face_report(spark, odd))
+    back = files.scan_messages(spark, f"{scratch_dir}/export")
+    assert helpers.rows_of(back) == helpers.rows_of(tables.read_archived_messages(spark, odd))
