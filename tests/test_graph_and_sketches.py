@@ -71,7 +71,7 @@ def test_reply_threads_match_brute_force(spark, sf001):
     got = {(r.chat_group, r.msg_id): (r.root_msg_id, r.depth) for r in out.collect()}
     assert set(got) == involved
     for node in involved:
-        assert got[node][0] == want[node][0]
+        assert got[node] == want[node], node
 
 
 def test_pagerank_matches_power_iteration(spark):
