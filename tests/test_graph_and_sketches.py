@@ -162,3 +162,36 @@ def test_near_duplicates_against_all_pairs(spark, folder):
             if pair in got:
                 assert sim >= 0.7 and abs(got[pair] - sim) <= 0.1
     assert strong == 0 or found >= 0.9 * strong
+
+
+def test_mention_rank_matches_power_iteration(spark, sf0001):
+    import re
+
+    from chatlens.operators import logs as L
+
+    recs = graph.records(spark, sf0001).where("sender IS NOT NULL AND sender <> 'self'")
+    kept = L.clean_records(recs.withColumn("raw", F.col("message"))).select("sender", "raw").collect()
+    weights: dict = {}
+    for r in kept:
+        m = re.search(r"\(([0-9]+)\)$", r.sender)
+        if not m:
+            continue
+        src = int(m.group(1))
+        for dst in re.findall(r"\[CQ:at,qq=([0-9]+)(?:,[^\]]*)?\]", r.raw):
+            if int(dst) != src:
+                weights[(src, int(dst))] = weights.get((src, int(dst)), 0) + 1
+    nodes = sorted({a for a, _ in weights} | {b for _, b in weights})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for (a, b), w in weights.items():
+        m[idx[b], idx[a]] += w
+    out = m.sum(axis=0)
+    r = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        dangling = r[out == 0].sum()
+        r = 0.15 / n + 0.85 * (m @ np.where(out > 0, r / np.where(out > 0, out, 1), 0) + dangling / n)
+    got = {row.member_no: row.rank for row in graph.mention_rank(spark, sf0001).collect()}
+    assert set(got) == set(nodes)
+    for v in nodes:
+        assert math.isclose(got[v], r[idx[v]], rel_tol=1e-6, abs_tol=1e-12)
