@@ -132,6 +132,21 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     return mix(value), out
 
 
+def label_repeats(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``hashes`` with the number of each value's occurrence in its text mixed in.
+
+    All labels of a text differ, and texts with equal counts have equal labels.
+    """
+    own = mix(hashes ^ mix(np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))))
+    order = np.argsort(own, kind="stable")
+    new = np.ones(len(own), bool)
+    new[1:] = own[order][1:] != own[order][:-1]
+    at = np.arange(len(own))
+    times = np.empty(len(own), np.uint64)
+    times[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return mix(hashes + times), bounds
+
+
 def chunks(texts: list[str | None], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` with at most ``limit`` characters each, or a single text."""
     low, size = 0, 0
