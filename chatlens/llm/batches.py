@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 # Code points handled at once. A longer text forms a chunk of its own.
 CHUNK_CHARS = 1 << 20
 
+# Rows of an Arrow batch that become Python strings at once.
+BATCH_ROWS = 10_000
+
 # Odd multiplier of the word hash and the two of its final mixing step.
 WORD_BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -170,22 +173,24 @@ def map_texts(
     """``df``'s columns ``keep`` (default all) plus the columns ``added`` computed from each text.
 
     ``added`` is a DDL schema; ``compute`` gets a chunk of texts, nulls
-    included, and returns one Arrow array for each added column.
+    included, and returns one Arrow array for each added column. An input column
+    with the name of an added one is replaced.
     """
-    kept = list(df.columns) if keep is None else keep
     names = T.StructType.fromDDL(added).fieldNames()
-    if clash := {k.lower() for k in kept} & {n.lower() for n in names}:
-        raise ValueError(f"the input already has columns named {sorted(clash)}")
+    taken = {n.lower() for n in names}
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
     # The text travels under a name of its own, whatever else the table holds.
     source = df.select(*[df[_quoted(c)] for c in kept], df[_quoted(text_col)].alias("__text"))
-    schema = ", ".join([f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in df.select(*map(_quoted, kept)).schema] + [added])
+    schema = ", ".join([f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in source.schema[:-1]] + [added])
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            for low, high in chunks(texts):
-                own = [batch.column(i).slice(low, high - low) for i in range(len(kept))]
-                yield pa.RecordBatch.from_arrays([*own, *compute(texts[low:high])], names=[*kept, *names])
+            for top in range(0, batch.num_rows, BATCH_ROWS):
+                rows = batch.slice(top, BATCH_ROWS)
+                texts = rows.column(len(kept)).to_pylist()
+                for low, high in chunks(texts):
+                    own = [rows.column(i).slice(low, high - low) for i in range(len(kept))]
+                    yield pa.RecordBatch.from_arrays([*own, *compute(texts[low:high])], names=[*kept, *names])
 
     return source.mapInArrow(run, schema)
 

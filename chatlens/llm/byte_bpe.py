@@ -234,11 +234,15 @@ class ByteBpe:
             token = token[~gone]
         return done
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, the byte offset of each in its text, and the ids of each text."""
+    def encode_pieces(self, texts: list[str | None]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+        """Where every piece of all texts begins, its ids as bytes, and the end marker of each text.
+
+        Places count the characters of the texts in a row, with one marker after
+        each. A marker is a piece without ids.
+        """
         if not hasattr(self, "cache"):
             self._prepare()
-        # The marker between texts is a code point that no character has.
+        # The marker is a code point that no character has.
         joined = "\U0010ffff".join([*[(t or "").replace("\U0010ffff", "\U0010fffe") for t in texts], ""])
         raw = "\U0010ffff".join([*[t or "" for t in texts], ""]).encode("utf-8", "surrogatepass")
         points = code_points(joined)
@@ -256,7 +260,11 @@ class ByteBpe:
             cache.clear()
             new = list(set(pieces))
         cache.update(zip(new, self.merge(new)))
-        coded = [cache[p] for p in pieces]
+        return start, [cache[p] for p in pieces], marks
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, the byte offset of each in its text, and the ids of each text."""
+        _, coded, marks = self.encode_pieces(texts)
         ids = np.frombuffer(b"".join(coded), "<i4")
         count = np.concatenate(([0], np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)) // 4)))
         bounds = np.concatenate(([0], count[marks]))
@@ -288,7 +296,7 @@ def encode(df: DataFrame, vocabulary: ByteBpe, text_col: str = "text", keep: lis
 
     A null text counts as empty and gives empty arrays. Special tokens are never
     produced: their spelling is ordinary text. ``keep`` names the columns to
-    carry along (default all); the input may not have columns ``ids`` or ``offsets``.
+    carry along (default all); input columns named ``ids`` or ``offsets`` are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -212,5 +212,5 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text_col: str = "text
     """
     first = near_duplicate_classes(docs, key, text_col).where(F.col(key).eqNullSafe(F.col("class_id"))).groupBy(key).agg(F.count("*").alias("times"))
     first = materialize(first, output_dir(docs.sparkSession, "kept"))
-    once = docs.join(first.where("times = 1"), key, "left_semi")
-    return once.union(docs.join(first.where("times > 1"), key, "left_semi").dropDuplicates([key]))
+    once = docs.join(first.where("times = 1"), key, "left_semi").select(*docs.columns)
+    return once.union(docs.join(first.where("times > 1"), key, "left_semi").select(*docs.columns).dropDuplicates([key]))

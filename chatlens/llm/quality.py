@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.batches import code_points, map_texts, mix, words_of
-from chatlens.llm.training import MAX_SAMPLE, bounded_sample, fit, fold
+from chatlens.llm.training import MAX_SAMPLE, bounded_sample, fit, fold, labelled_texts
 
 PASSAGE_WORDS = 80
 GOOD_AT = 0.3
 
+# Labels of one fold are never learned from, so that results can be measured there.
+FOLDS, HELD_OUT = 5, 0
+
 # Random directions that words are projected on, besides the measured traits.
 PROJECTIONS = 16
 TRAITS = 11
@@ -173,12 +176,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = data_dir.rstrip("/")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    known = bounded_sample(labels.where("label is not null").where(fold(F.col("doc_id"), 5) != 0), "doc_id")
-    model = fit_quality(docs.join(known, "doc_id"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = fit_quality(labelled_texts(docs, labels, "quality", FOLDS, HELD_OUT))
     return score_quality(docs, model, keep=["doc_id"]).select(
         "doc_id",
-        F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"),
+        F.coalesce(fold(F.col("doc_id"), FOLDS) == HELD_OUT, F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= GOOD_AT).cast("int").alias("predicted"),
     )

@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.batches import Words, map_texts, mix, words_of
-from chatlens.llm.training import MAX_SAMPLE, bounded_sample, fit, fold
+from chatlens.llm.training import MAX_SAMPLE, bounded_sample, fit, fold, labelled_texts
 
 BUCKETS_LOG2 = 20
 TOXIC_AT = 0.7
 
+# Labels of one fold are never learned from, so that results can be measured there.
+FOLDS, HELD_OUT = 3, 1
+
 
 @dataclass
 class SparseModel:
@@ -123,12 +126,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = data_dir.rstrip("/")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    known = bounded_sample(labels.where("label is not null").where(fold(F.col("doc_id"), 3) != 1), "doc_id")
-    model = fit_toxicity(docs.join(known, "doc_id"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = fit_toxicity(labelled_texts(docs, labels, "toxic", FOLDS, HELD_OUT))
     return score_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id",
-        F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False)).alias("held_out"),
+        F.coalesce(fold(F.col("doc_id"), FOLDS) == HELD_OUT, F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_AT).cast("int").alias("predicted"),
     )

@@ -32,6 +32,15 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int = MAX_SAMPLE) -> DataF
     return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 20)) < int(max_rows / rows * (1 << 20)))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
+    """``doc_id, text, label`` for a bounded sample of the labelled documents.
+
+    Documents of fold ``held_out`` are left out, so that a model can be measured on them.
+    """
+    usable = labels.select("doc_id", F.col(label).alias("label")).where("label is not null").where(fold(F.col("doc_id"), folds) != held_out)
+    return docs.select("doc_id", "text").join(bounded_sample(usable, "doc_id"), "doc_id")
+
+
 def fit(
     sample: DataFrame,
     key: str,
