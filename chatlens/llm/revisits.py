@@ -41,8 +41,8 @@ def canonical_url(url: Column) -> Column:
 
 
 def field_names_lowered(headers: Column) -> Column:
-    """Headers with lower-case names; of names that differ only in case the first stays."""
-    entries = F.coalesce(F.map_entries(headers), F.array().cast("array<struct<key:string,value:string>>"))
+    """Headers with lower-case names; of names that differ only in case the first in code order stays."""
+    entries = F.coalesce(F.array_sort(F.map_entries(headers)), F.array().cast("array<struct<key:string,value:string>>"))
     names = F.transform(entries, lambda e: F.lower(e["key"]))
     first = F.filter(entries, lambda e, i: F.array_position(names, F.lower(e["key"])) == i + 1)
     return F.map_from_entries(F.transform(first, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))))

@@ -50,7 +50,7 @@ def fit(
     """The model that ``train`` makes of a bounded sample with ``text`` and ``label``.
 
     One task computes the features batch by batch and trains on them; the texts
-    themselves are not kept. Rows come in a stable order, so a task that runs
+    themselves are not kept. Without any row, the model is that of no examples. Rows come in a stable order, so a task that runs
     again after a lost executor gives the same model.
     """
 
@@ -70,4 +70,5 @@ def fit(
         .sortWithinPartitions("at", "tie", "text")
         .select("text", "label")
     )
-    return pickle.loads(ordered.mapInArrow(run, "model binary").first()[0])
+    model = ordered.mapInArrow(run, "model binary").first()
+    return pickle.loads(model[0]) if model else train([], [])
