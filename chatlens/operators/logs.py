@@ -1,15 +1,15 @@
 """Operators that turn delivered log lines into whole, clean message records.
 
-The chain is ``dedupe_deliveries -> drop_system_events -> parse_lines ->
-stitch_lines -> scrub_records -> filter_messages``; :func:`clean_logs` runs it.
+The chain is ``parse_lines -> first_deliveries -> stitch_lines -> scrub_records
+-> filter_messages``, without system events; :func:`clean_logs` runs it.
 
 Stitching is order-dependent: a continuation line belongs to the record whose
 header precedes it in the same file. A window over whole files would put a
 hot file into one task, so lines are clustered by ``(log_file, block)``, where
-a block is a fixed range of line numbers. Within a block a running maximum
-finds each line's header; a small per-block summary carries the last header
-of earlier blocks forward. Records that run past the end of their block are
-patched by a join on the same clustering, so the full data is shuffled once.
+a block is a fixed range of line numbers. That one shuffle serves to drop
+repeated deliveries, to find each line's header by a running maximum, and to
+join the lines of a record. Only the first and last piece of each block, which
+may belong to a record of another block, are then put together by file.
 """
 
 from __future__ import annotations
@@ -56,6 +56,18 @@ def dedupe_deliveries(lines: DataFrame, with_stats: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
+def first_deliveries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The earliest delivery of every line, with the line's ``block`` and without ``shipped_at``.
+
+    Equals :func:`dedupe_deliveries`, but leaves the lines clustered and sorted
+    for the steps that follow.
+    """
+    blocked = lines.withColumn("block", _block(F.col("line_no"), block_lines))
+    order = Window.partitionBy("log_file", "block").orderBy("line_no", "shipped_at")
+    fresh = F.col("_before").isNull() | (F.col("_before") != F.col("line_no"))
+    return blocked.withColumn("_before", F.lag("line_no").over(order)).where(fresh).drop("_before", "shipped_at")
+
+
 def drop_system_events(lines: DataFrame, line: str = "line") -> DataFrame:
     """Drop file upload, member join and member leave lines."""
     return lines.where(~_is_system(F.col(line)))
@@ -104,105 +116,53 @@ def _block(line_no: Column, block_lines: int) -> Column:
     return F.floor(line_no / F.lit(block_lines)).cast("bigint")
 
 
-def stitch_lines(parsed: DataFrame, across_files: bool = False, block_lines: int = BLOCK_LINES) -> DataFrame:
+def stitch_lines(parsed: DataFrame, across_files: bool = False, block_lines: int | None = None) -> DataFrame:
     """Join continuation lines to the header before them, in line order.
 
     ``parsed`` holds ``log_file, line_no, kind, log_time, chat_group, sender,
-    message`` (plus ``log_date`` and ``instance``). Within each file, or with
-    ``across_files`` within each instance's files in name order, every header
-    starts a record and each continuation joins the record before it.
-    Continuations before the first header form one record with null header
-    fields. Returns one row per record: ``log_file`` and ``line_no`` of its
-    first line, the header fields, the messages of its lines concatenated in
-    order with no separator, ``n_lines``, ``log_date`` and ``block``. The
-    result stays clustered by ``(log_file, block)``.
-
-    Lines are shuffled once, by ``(log_file, block)``. A per-block summary
-    (first and last header, first line), one small row per block, gives each
-    block the last header of the blocks before it. Lines before a block's
-    first header belong to a record that started earlier; those few lines are
-    gathered separately and appended to their record's head piece by a join on
-    the block key.
+    message, log_date`` and ``instance``, and may hold the ``block`` that
+    :func:`first_deliveries` gave; ``block_lines`` sets other blocks. Within
+    each file, or with ``across_files`` within each instance's files in name
+    order, every header starts a record and each continuation joins the record
+    before it. Continuations before the first header form one record with null
+    header fields. Returns one row per record: ``log_file``, ``line_no`` and
+    ``block`` of its first line, the header fields, the messages of its lines
+    concatenated in order with no separator, ``n_lines`` and ``log_date``.
     """
-    seq = "instance" if across_files else "log_file"
-    lines = parsed.withColumn("block", _block(F.col("line_no"), block_lines)).withColumn(
-        "_pos", F.struct("log_file", "line_no")
-    )
-    head_pos = F.when(F.col("kind") != "continuation", F.col("_pos"))
-    clustered = lines.repartition("log_file", "block")
-
-    blocks = clustered.groupBy(seq, "log_file", "block") if across_files else clustered.groupBy("log_file", "block")
-    summary = blocks.agg(
-        F.min(head_pos).alias("_first_head"), F.max(head_pos).alias("_last_head"), F.min("_pos").alias("_first_pos")
-    )
-    ordered = Window.partitionBy(seq).orderBy("log_file", "block")
-    summary = summary.select(
-        "log_file",
-        "block",
-        "_first_head",
-        F.coalesce(
-            F.max("_last_head").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-            F.min("_first_pos").over(Window.partitionBy(seq)),
-        ).alias("_carry"),
-    )
-
-    def ordered_concat(key: str) -> Column:
-        parts = F.array_sort(F.collect_list(F.struct(key, "message")))
-        return F.array_join(F.transform(parts, lambda p: p["message"]), "")
-
-    def in_own_block(rec: Column) -> Column:
-        return (rec["log_file"] == F.col("log_file")) & (_block(rec["line_no"], block_lines) == F.col("block"))
-
-    # Head pieces: every line's record is the last header at or before it in
-    # the block, else the record carried in from earlier blocks.
-    in_block = (
-        Window.partitionBy("log_file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    assigned = (
-        clustered.withColumn("_head_in_block", F.max(head_pos).over(in_block))
-        .join(summary.select("log_file", "block", "_carry"), ["log_file", "block"])
-        .withColumn("_rec", F.coalesce("_head_in_block", "_carry"))
-        .where(in_own_block(F.col("_rec")))
-    )
-    heads = assigned.groupBy("log_file", "block", "_rec").agg(
-        F.max("log_time").alias("log_time"),
-        F.max("chat_group").alias("chat_group"),
-        F.max("sender").alias("sender"),
-        F.max("log_date").alias("log_date"),
-        ordered_concat("line_no").alias("message"),
-        F.count(F.lit(1)).alias("n_lines"),
+    if block_lines or "block" not in parsed.columns:
+        parsed = parsed.withColumn("block", _block(F.col("line_no"), block_lines or BLOCK_LINES))
+    own = Window.partitionBy("log_file", "block")
+    header = F.when(F.col("kind") != "continuation", F.col("line_no"))
+    marked = parsed.withColumn("_head", F.max(header).over(own.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)))
+    # File properties become keys, so that both branches below need the same
+    # columns and Spark shuffles the lines once for the two.
+    marked = marked.withColumns({"_last": F.max(header).over(own), **{c: F.max(c).over(own) for c in ("instance", "log_date")}})
+
+    def joined(*order: str) -> Column:
+        parts = F.array_sort(F.collect_list(F.struct(*order, "message")))
+        return F.array_join(F.transform(parts, lambda p: p["message"]), "").alias("message")
+
+    fields = [F.max(c).alias(c) for c in ("log_time", "chat_group", "sender")]
+    pieces = marked.groupBy("instance", "log_file", "log_date", "block", "_head", "_last").agg(
+        F.min("line_no").alias("line_no"), *fields, joined("line_no"), F.count(F.lit(1)).alias("n_lines")
     )
-
-    # Tails: lines before their block's first header whose record started in
-    # an earlier block, gathered per record in (file, line) order.
-    leading = clustered.join(summary, ["log_file", "block"]).where(
-        (F.col("_first_head").isNull() | (F.col("_pos") < F.col("_first_head"))) & ~in_own_block(F.col("_carry"))
-    )
-    tails = (
-        leading.groupBy(F.col("_carry").alias("_rec"))
-        .agg(ordered_concat("_pos").alias("_tail"), F.count(F.lit(1)).alias("_tail_lines"))
-        .select(
-            F.col("_rec.log_file").alias("log_file"),
-            _block(F.col("_rec.line_no"), block_lines).alias("block"),
-            F.col("_rec").alias("_tail_rec"),
-            "_tail",
-            "_tail_lines",
-        )
+    inner = (F.col("_head") != F.col("_last")) & F.col("_head").isNotNull()
+
+    # At most two pieces of each block: the lines before its first header, and
+    # its last record, which those of later blocks may continue.
+    edges = pieces.where(~F.coalesce(inner, F.lit(False)))
+    sequence = "instance" if across_files else "log_file"
+    so_far = Window.partitionBy(sequence).orderBy("log_file", "line_no").rowsBetween(Window.unboundedPreceding, 0)
+    starts = F.when(F.col("_head").isNotNull(), F.struct("log_file", "line_no"))
+    place = F.struct("log_file", "line_no", "block", "log_date")
+    whole = (
+        edges.withColumn("_record", F.max(starts).over(so_far))
+        .groupBy(sequence, "_record")
+        .agg(F.min(place).alias("_place"), *fields, joined("log_file", "line_no"), F.sum("n_lines").alias("n_lines"))
     )
-    # At most one record leaves each block (its last), so this join on the
-    # block key never multiplies rows.
-    joined = heads.join(tails, ["log_file", "block"], "left")
-    continues = F.coalesce(F.col("_tail_rec") == F.col("_rec"), F.lit(False))
-    return joined.select(
-        "log_file",
-        F.col("_rec.line_no").alias("line_no"),
-        "log_time",
-        "chat_group",
-        "sender",
-        F.when(continues, F.concat("message", "_tail")).otherwise(F.col("message")).alias("message"),
-        (F.col("n_lines") + F.when(continues, F.col("_tail_lines")).otherwise(F.lit(0))).alias("n_lines"),
-        "log_date",
-        "block",
+    columns = ["log_time", "chat_group", "sender", "message", "n_lines"]
+    return pieces.where(inner).select("log_file", "line_no", *columns, "log_date", "block").union(
+        whole.select("_place.log_file", "_place.line_no", *columns, "_place.log_date", "_place.block")
     )
 
 
@@ -223,7 +183,14 @@ def filter_messages(df: DataFrame) -> DataFrame:
 
 def parsed_lines(log_lines: DataFrame) -> DataFrame:
     """Delivered lines to parsed, non-system lines with one delivery each."""
-    return parse_lines(drop_system_events(dedupe_deliveries(log_lines)))
+    marked = log_lines.withColumn("_system", _is_system(F.col("line")))
+    return first_deliveries(parse_lines(marked)).where(~F.col("_system")).drop("_system")
+
+
+def kept_lines(log_lines: DataFrame) -> DataFrame:
+    """``log_file, line_no, block`` of every delivered non-system line."""
+    marked = log_lines.select("log_file", "line_no", "shipped_at", _is_system(F.col("line")).alias("_system"))
+    return first_deliveries(marked).where(~F.col("_system")).drop("_system")
 
 
 def stitched_records(log_lines: DataFrame, across_files: bool = False) -> DataFrame:
@@ -257,26 +224,22 @@ def clean_logs(log_lines: DataFrame) -> DataFrame:
     return clean_records(stitched_records(log_lines))
 
 
-def number_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def number_lines(lines: DataFrame, block_lines: int | None = None) -> DataFrame:
     """A global 0-based index over lines in ``(log_file, line_no)`` order.
 
-    Lines are numbered within blocks of a file; per-block counts, one small
-    row per block, give each block's offset by a running sum.
+    Lines are numbered within blocks of a file, those that ``lines`` has or
+    others of ``block_lines``; per-block counts, one small row per block, give
+    each block's offset by a running sum.
     """
-    blocked = lines.select("log_file", "line_no").withColumn("block", _block(F.col("line_no"), block_lines))
-    clustered = blocked.repartition("log_file", "block")
-    within = clustered.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("log_file", "block").orderBy("line_no")) - 1
-    )
-    counts = clustered.groupBy("log_file", "block").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "log_file",
-        "block",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("log_file", "block").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    return within.join(offsets, ["log_file", "block"]).select(
+    if block_lines or "block" not in lines.columns:
+        lines = lines.withColumn("block", _block(F.col("line_no"), block_lines or BLOCK_LINES))
+    own = Window.partitionBy("log_file", "block").orderBy("line_no")
+    # The join below asks for keys that are not null. Asking both its sides for
+    # them here lets Spark shuffle the lines once for the two.
+    within = lines.where("log_file is not null and block is not null").select("log_file", "block", "line_no")
+    counts = within.groupBy("log_file", "block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("log_file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("log_file", "block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return within.withColumn("_k", F.row_number().over(own) - 1).join(offsets, ["log_file", "block"]).select(
         "log_file", "line_no", (F.col("_off") + F.col("_k")).cast("bigint").alias("idx")
     )

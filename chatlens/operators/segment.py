@@ -10,11 +10,11 @@ longest word in atoms.
 * Precise mode walks left to right, taking the longest match at each
   position, else the single atom.
 
-Candidate runs are spelled from each atom and the atoms a window hands it,
-exploded, and probed against the lexicon with a broadcast hash join, so the
-message side is never shuffled for the lookup. Coverage is a running maximum over a
-window keyed by the message; when the caller's key holds the columns the
-input is already clustered by, that window needs no shuffle either.
+Each atom takes along the few characters after it that the longest word can
+need. The first two atoms of a run look up the words that begin with them, so an
+atom meets only words that may match, however long the longest one is. The
+lookup is broadcast and the message side is not shuffled for it. Coverage is a
+running maximum over a window keyed by the message.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import patterns as P
 from chatlens.functions.text import trim_space
-from chatlens.operators.joins import BROADCAST_ROW_LIMIT
+from chatlens.operators.joins import small_side
 
 TOKEN_TYPE = "array<struct<pos:int,len:int,word:string>>"
 
@@ -52,48 +52,42 @@ def atoms_count(word: Column | str) -> Column:
     return F.size(atoms(word)).cast("int")
 
 
-def longest_word(lexicon: DataFrame) -> int:
-    """K: the longest lexicon word in atoms (a single aggregate value)."""
-    value = lexicon.agg(F.max("atoms")).first()[0]
-    return int(value or 0)
-
-
 def segment_pieces(
     df: DataFrame, lexicon: DataFrame, key: Sequence[str], text: str = "message"
 ) -> DataFrame:
     """All atoms and all matches of each text: ``key, pos, len, word``.
 
-    Rows with ``len = 1`` are atoms; longer rows are matches. Atoms are
-    exploded with their positions; a window over each text hands every atom
-    the K - 1 atoms after it, and the runs of 1 to K atoms starting there are
-    spelled with ``concat``, all in generated code. Null and empty texts give
-    no rows. The lexicon must be distinct, as the join would otherwise repeat
-    matches.
+    Rows with ``len = 1`` are atoms; longer rows are matches. Null and empty
+    texts give no rows. The lexicon must be distinct, as matches would
+    otherwise repeat.
     """
     multi = lexicon.where(F.col("atoms") >= 2).select("word", "atoms")
-    # One small job gives both K and the size check for broadcasting.
-    longest, words = multi.agg(F.max("atoms"), F.count(F.lit(1))).first()
-    k = max(int(longest or 0), 1)
-    rows = df.where(F.col(text).isNotNull()).select(*key, F.posexplode(atoms(text)).alias("pos", "_a0"))
-    if k < 2:
-        return rows.select(*key, "pos", F.lit(1).alias("len"), F.col("_a0").alias("word"))
-    hits = multi.select("word", F.lit(True).alias("_hit"))
-    lookup = F.broadcast(hits) if words <= BROADCAST_ROW_LIMIT else hits
-    following = Window.partitionBy(*key).orderBy("pos")
-    ahead = rows.select(*key, "pos", "_a0", *[F.lead("_a0", j).over(following).alias(f"_a{j}") for j in range(1, k)])
-    runs = F.array(
-        *[
-            F.struct(F.lit(ln).alias("len"), F.concat(*[F.col(f"_a{j}") for j in range(ln)]).alias("word"))
-            for ln in range(1, k + 1)
-        ]
-    )
-    cands = (
-        ahead.select(*key, "pos", F.explode(runs).alias("_c"))
-        .select(*key, "pos", F.col("_c.len").alias("len"), F.col("_c.word").alias("word"))
-        .where(F.col("word").isNotNull())
+    longest = multi.agg(F.max(F.length("word"))).first()[0]
+    texts = df.where(F.col(text).isNotNull())
+    if not longest:
+        rows = texts.select(*key, F.posexplode(atoms(text)).alias("pos", "word"))
+        return rows.select(*key, "pos", F.lit(1).alias("len"), "word")
+    first_two = F.array_join(F.slice(atoms("word"), 1, 2), "")
+    words = multi.groupBy(first_two.alias("_two")).agg(F.collect_list(F.struct(F.col("atoms").alias("len"), "word")).alias("_words"))
+    after = F.regexp_extract_all(text, F.lit(f"(?:{P.ATOM})(?=((?s:.{{0,{longest}}})))"), F.lit(1))
+    rows = texts.select(*key, F.posexplode(F.arrays_zip(atoms(text).alias("atom"), after.alias("after"))).alias("pos", "_a"))
+    ahead = rows.select(
+        *key,
+        "pos",
+        F.col("_a.atom").alias("_atom"),
+        F.concat("_a.atom", "_a.after").alias("_ahead"),
+        F.concat("_a.atom", F.regexp_extract("_a.after", f"^(?:{P.ATOM})", 0)).alias("_two"),
     )
-    probed = cands.join(lookup, "word", "left")
-    return probed.where((F.col("len") == 1) | F.col("_hit").isNotNull()).select(*key, "pos", "len", "word")
+
+    def fits(w: Column) -> Column:
+        # The character after the word must begin an atom of its own.
+        more = F.substring(F.col("_ahead"), F.lit(1), F.length(w["word"]) + 1)
+        ends = F.length(more) == F.length(w["word"])
+        return F.col("_ahead").startswith(w["word"]) & (ends | (atoms_count(more) > w["len"]))
+
+    single = F.array(F.struct(F.lit(1).alias("len"), F.col("_atom").alias("word")))
+    found = F.when(F.col("_words").isNull(), single).otherwise(F.concat(single, F.filter("_words", fits)))
+    return ahead.join(small_side(words), "_two", "left").select(*key, "pos", F.inline(found))
 
 
 def full_mode(pieces: DataFrame, key: Sequence[str]) -> DataFrame:

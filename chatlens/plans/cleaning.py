@@ -64,8 +64,7 @@ def stitch_lines_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One consecutive 0-based index over all non-system lines, in file then line order."""
-    lines = L.drop_system_events(L.dedupe_deliveries(tables.read_log_lines(spark, data_dir)))
-    return L.number_lines(lines)
+    return L.number_lines(L.kept_lines(tables.read_log_lines(spark, data_dir)))
 
 
 def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def scan_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _faceless_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages(spark, data_dir).withColumn("message", strip_faces("message"))
+    # Clustered by message before segmentation, which makes many rows of each.
+    return messages(spark, data_dir).withColumn("message", strip_faces("message")).repartition(*MESSAGE_KEY)
 
 
 def segment_full(spark: SparkSession, data_dir: str) -> DataFrame:

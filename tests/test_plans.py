@@ -38,3 +38,11 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<message:string>" in plan
+
+
+@pytest.mark.parametrize("job", [cleaning.stitch_lines, cleaning.stitch_lines_across_files, cleaning.number_lines, cleaning.parse_lines])
+def test_log_is_read_once(spark, sf0001, job):
+    df = job(spark, sf0001)
+    df.collect()  # the plan that ran, after Spark adapted it
+    ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan parquet") == 1
