@@ -31,24 +31,27 @@ TRAILER = r"(?s)\([^(]*\z|.\z"
 # Inline codes removed by the cleaning: any [CQ:type,params] whose type is not
 # face, with params drawn from word characters and this punctuation:
 # ! " # $ % & ' ( ) * + , - . / : < = > ? @ \ ^ _ | … ￥ ‘ ’ “ ” ！ ？ 《 》 、 ：
-MARKUP = r"(?U)\[CQ:(?!face,)\w+,[\w!-/:<-@\\^|…￥‘’“”！？《》、：]+\]"
+MARKUP = r"\[CQ:(?!face,)[\p{L}\p{N}_]+,[\p{L}\p{N}_!-/:<-@\\^|…￥‘’“”！？《》、：]+\]"
 
 # A well-formed emoticon code; the id is ASCII digits.
 FACE = r"\[CQ:face,id=([0-9]+)\]"
 
 # Any inline code, with or without params; the type is group 1.
-ANY_CODE = r"(?U)\[CQ:(\w+)(?:\]|,[^\]]*\])"
+ANY_CODE = r"\[CQ:([\p{L}\p{N}_]+)(?:\]|,[^\]]*\])"
 
 # Reply and mention codes.
 REPLY = r"\[CQ:reply,id=(-?[0-9]+)\]"
 MENTION = r"\[CQ:at,qq=([0-9]+)(?:,[^\]]*)?\]"
 
 # The signed message id at the very end of a stitched body.
-MSG_ID_TRAILER = r"\((-?[0-9]+)\)$"
-MSG_ID_TRAILER_SPACED = r" \((-?[0-9]+)\)$"
+MSG_ID_TRAILER = r"\((-?[0-9]+)\)\z"
+MSG_ID_TRAILER_SPACED = r" \((-?[0-9]+)\)\z"
 
 # The member number in a sender label: digits in its last parenthesis.
-MEMBER_NO = r"^(.*)\(([0-9]+)\)$"
+MEMBER_NO = r"(?s)^(.*)\(([0-9]+)\)\z"
+
+# The last number in parentheses anywhere in a sender label.
+LAST_NO = r"(?s)^.*\(([0-9]+)\)"
 
 # Segmentation atoms, in priority order: one Han character; a run of Latin
 # letters and ASCII digits; one white-space character; a run of anything else.

@@ -21,14 +21,6 @@ def is_system_line(line: Column | str) -> Column:
     return _col(line).rlike(P.SYSTEM)
 
 
-def is_sent_header(line: Column | str) -> Column:
-    return _col(line).rlike(P.SENT)
-
-
-def is_received_header(line: Column | str) -> Column:
-    return _col(line).rlike(P.RECEIVED)
-
-
 def strip_message_id(msg: Column | str) -> Column:
     """Cut from the last ASCII '(' to the end; with no '(', drop the last character."""
     return F.regexp_replace(_col(msg), P.TRAILER, "")
@@ -72,6 +64,12 @@ def member_no(sender: Column | str) -> Column:
     return F.when(c.rlike(P.MEMBER_NO), F.regexp_extract(c, P.MEMBER_NO, 2).try_cast("bigint"))
 
 
+def last_number(sender: Column | str) -> Column:
+    """The integer in the last ``(<digits>)`` of a sender label, wherever it stands, or null."""
+    c = _col(sender)
+    return F.when(c.rlike(P.LAST_NO), F.regexp_extract(c, P.LAST_NO, 1).try_cast("bigint"))
+
+
 def member_name(sender: Column | str) -> Column:
     """The sender label before its trailing member number."""
     c = _col(sender)
@@ -95,8 +93,3 @@ def log_time_utc(log_time: Column | str) -> Column:
 def trim_space(text: Column | str) -> Column:
     """Trim leading and trailing white space, Unicode spaces included; inner spaces stay."""
     return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
-
-
-def code_points(text: Column | str) -> Column:
-    """Length in Unicode code points."""
-    return F.length(_col(text))

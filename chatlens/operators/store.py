@@ -24,6 +24,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(hpath) and system.getFileStatus(hpath).isDirectory()
+
+
 def current_version(spark: SparkSession, root: str) -> int:
     """The highest committed version, 0 for a table with none."""
     commits = f"{root}/_commits"
@@ -69,30 +75,3 @@ def upsert(
     rows = table.count()
     spark.createDataFrame([(version, rows)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_commits")
     return table, True
-
-
-def replace_partitions(
-    spark: SparkSession, root: str, updates: DataFrame, unit: Sequence[str], partition_by: Sequence[str] = ()
-) -> tuple[DataFrame, bool]:
-    """Replace every row whose ``unit`` columns match a unit present in ``updates``.
-
-    The units of ``updates`` (for example whole files) are swapped as a
-    whole: rows of those units not in ``updates`` disappear.
-    """
-    schema = updates.schema
-    current = read_store(spark, root, schema)
-    units = updates.select(*unit).distinct()
-    touched = current.join(units, list(unit), "left_semi")
-    same = touched.exceptAll(updates).limit(1).count() == 0 and updates.exceptAll(touched).limit(1).count() == 0
-    if same:
-        return current, False
-    merged = current.join(units, list(unit), "left_anti").unionByName(updates)
-    version = current_version(spark, root) + 1
-    writer = merged.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/v={version}")
-    table = spark.read.schema(schema).parquet(f"{root}/v={version}").select(*updates.columns)
-    rows = table.count()
-    spark.createDataFrame([(version, rows)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_commits")
-    return table, True

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions import patterns as P
-from chatlens.functions.text import log_time_utc, member_name, member_no, trailing_msg_id
+from chatlens.functions.text import last_number, log_time_utc, member_name, member_no, trailing_msg_id
 from chatlens.operators import logs as L
 from chatlens.plans.cleaning import DELIVERED_LINES_SQL
 from chatlens.plans.common import messages, records
@@ -226,6 +226,27 @@ def member_registry(events: DataFrame) -> DataFrame:
     )
 
 
+def member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the members who first spoke in a group in one week still speak in each later week.
+
+    Returns ``chat_group, cohort_week, week_no, members, active, rate`` with
+    weeks named by their Monday and counted from the cohort's own, up to the
+    last week of the log; weeks without activity have rows too.
+    """
+    msgs = messages(spark, data_dir).where("chat_group is not null")
+    week = F.trunc("log_date", "week")
+    seen = msgs.select("chat_group", last_number("sender").alias("member"), week.alias("week")).where("member is not null").distinct()
+    first = seen.groupBy("chat_group", "member").agg(F.min("week").alias("cohort_week"))
+    since = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    active = seen.join(first, ["chat_group", "member"]).groupBy("chat_group", "cohort_week", since.alias("week_no")).agg(F.count("*").alias("active"))
+    size = active.where("week_no = 0").select("chat_group", "cohort_week", F.col("active").alias("members"))
+    last = tables.read_log_lines(spark, data_dir).agg(F.max(week)).first()[0]
+    weeks = F.sequence(F.lit(0), (F.date_diff(F.lit(last), "cohort_week") / 7).cast("int"))
+    every = size.select("*", F.explode(weeks).alias("week_no"))
+    counted = every.join(active, ["chat_group", "cohort_week", "week_no"], "left").fillna(0, ["active"])
+    return counted.select("chat_group", "cohort_week", "week_no", "members", "active", (F.col("active") / F.col("members")).alias("rate"))
+
+
 # Reference SQL for DuckDB; see cleaning.py for the shared log CTEs.
 GROUP_DAILY_ACTIVITY_SQL = (
     "WITH" + DELIVERED_LINES_SQL

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions import patterns as P
-from chatlens.functions.text import member_no, trailing_msg_id
+from chatlens.functions.text import last_number, trailing_msg_id
 from chatlens.operators import logs as L
 from chatlens.plans.cleaning import DELIVERED_LINES_SQL
 from chatlens.plans.common import records
@@ -61,7 +61,7 @@ def _climb(links: DataFrame, max_rounds: int) -> DataFrame:
         "chat_group",
         "v",
         F.coalesce("p", "v").alias("anc"),
-        F.when(F.col("p").isNotNull(), 1).otherwise(0).alias("dist"),
+        F.when(F.col("p").isNotNull(), 1).otherwise(0).cast("bigint").alias("dist"),
         F.least("v", F.coalesce("p", "v")).alias("mn"),
     ).checkpoint()
     for _ in range(max_rounds):
@@ -146,15 +146,19 @@ def mention_edges(recs: DataFrame) -> DataFrame:
     received = recs.where(F.col("sender").isNotNull() & (F.col("sender") != "self"))
     kept = L.clean_records(received.withColumn("raw", F.col("message")))
     mentions = kept.select(
-        member_no("sender").alias("src"),
+        last_number("sender").alias("src"),
         F.explode(F.regexp_extract_all("raw", F.lit(P.MENTION), 1)).alias("dst"),
     ).withColumn("dst", F.col("dst").try_cast("bigint"))
     valid = mentions.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     return valid.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
-    """Stationary ranks of the weighted graph, dangling mass spread evenly; ranks sum to 1."""
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10) -> DataFrame:
+    """Stationary ranks of the weighted graph, dangling mass spread evenly; ranks sum to 1.
+
+    The total change shrinks by at least ``damping`` in every round, so the
+    rounds end by themselves.
+    """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     edges = edges.checkpoint()
@@ -166,7 +170,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10, max
     share = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("_f")).checkpoint()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_iter):
+    while True:
         dangling = ranks.join(has_out, "node", "left").where(F.col("_has_out").isNull()).agg(
             F.coalesce(F.sum("rank"), F.lit(0.0))
         ).scalar()

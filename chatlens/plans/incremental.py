@@ -36,7 +36,7 @@ RUNS_SCHEMA = T.StructType(
     [
         T.StructField("run", T.LongType()),
         T.StructField("folder", T.StringType()),
-        T.StructField("upto", T.TimestampType()),
+        T.StructField("upto", T.LongType()),  # microseconds, which text times would cut
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -104,9 +104,9 @@ def current_messages(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*MESSAGE_COLUMNS)
 
 
-def current_derived(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """A derived report's per-file rows as of the last committed run."""
-    out = _latest(spark, root, f"derived/{name}", schema, committed_runs(spark, root))
+def current_derived(spark: SparkSession, root: str, name: str, schema: T.StructType, runs=None) -> DataFrame:
+    """A derived report's per-file rows as of the last of ``runs``, by default the last committed run."""
+    out = _latest(spark, root, f"derived/{name}", schema, runs or committed_runs(spark, root))
     return out if out is not None else spark.createDataFrame([], schema)
 
 
@@ -117,6 +117,7 @@ def process(
     upto: object = None,
     batch_id: int | None = None,
     derived: dict[str, Derived] | None = None,
+    before_commit: Callable[[list, DataFrame], None] | None = None,
 ) -> bool:
     """Fold one batch of delivered lines into the state at ``root``; True if a run was committed.
 
@@ -124,6 +125,8 @@ def process(
     arrive in ``shipped_at`` order, so the stored delivery is the earliest.
     The files that gain lines are cleaned again from all their stored lines,
     and their messages (and derived rows) are written as this run's version.
+    ``before_commit`` gets the runs with this one and the days it touched, to
+    write what must not be lost if the job stops right after the commit.
     """
     runs = committed_runs(spark, root)
     if batch_id is not None and any(b is not None and b >= batch_id for *_, b in runs):
@@ -157,28 +160,36 @@ def process(
     for name, fn in (derived or {}).items():
         fn(written).write.mode("errorifexists").parquet(f"{root}/derived/{name}/{folder}")
     touched.select("log_file").write.mode("errorifexists").parquet(f"{root}/files/{folder}")
+    if before_commit is not None:
+        before_commit([*runs, (run, folder, upto, batch_id)], touched.select("log_date").distinct())
     _commit(spark, root, run, folder, upto, batch_id)
     return True
 
 
 def _commit(spark: SparkSession, root: str, run: int, folder: str, upto, batch_id) -> None:
-    record = spark.createDataFrame([(run, folder, upto, batch_id)], RUNS_SCHEMA)
+    record = spark.createDataFrame([(run, folder, _micros(upto), batch_id)], RUNS_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root}/_runs")
 
 
+def _micros(moment: dt.datetime | int | None) -> int | None:
+    """A time in microseconds since 1970; a time without a zone is local, as Spark returns it."""
+    return round(moment.timestamp() * 1_000_000) if isinstance(moment, dt.datetime) else moment
+
+
 def run_once(spark: SparkSession, root: str, source: DataFrame, upto=None, derived=None) -> bool:
     """One scheduled run: take the lines shipped since the last committed run, up to ``upto``."""
     runs = committed_runs(spark, root)
     last = runs[-1][2] if runs else None
     batch = source
     if last is not None:
-        batch = batch.where(F.col("shipped_at") > F.lit(last))
+        batch = batch.where(F.col("shipped_at") > F.timestamp_micros(F.lit(last)))
     if upto is not None:
-        batch = batch.where(F.col("shipped_at") <= F.lit(upto))
-    high = upto if upto is not None else batch.agg(F.max("shipped_at")).first()[0]
+        batch = batch.where(F.col("shipped_at") <= F.timestamp_micros(F.lit(_micros(upto))))
+    high = batch.agg(F.max(F.unix_micros("shipped_at"))).first()[0]
     if high is None:
         return False
-    return process(spark, root, batch.where(F.col("shipped_at") <= F.lit(high)), upto=high, derived=derived)
+    high = _micros(upto) if upto is not None else high
+    return process(spark, root, batch.where(F.col("shipped_at") <= F.timestamp_micros(F.lit(high))), upto=high, derived=derived)
 
 
 def shipping_cuts(source: DataFrame, runs: int) -> list[dt.datetime]:

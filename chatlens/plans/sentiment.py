@@ -3,8 +3,8 @@
 Features are the message's characters and character pairs, hashed into a
 sparse vector; the model is a Spark ML pipeline fitted on the labelled
 messages whose id is not held out (``msg_id % 5 == 0`` is held out for
-evaluation and never trained on). The fitted pipeline and its held-out
-accuracy are saved under the run folder.
+evaluation and never trained on). The fitted pipeline is saved under the run
+folder.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import log_time_day
-from chatlens.plans.common import records, run_folder
+from chatlens.plans.common import materialize, records, run_folder
 from chatlens.plans.stores import fold_messages, message_copies
 from chatlens.sources import tables
 
@@ -50,22 +50,27 @@ def pipeline() -> Pipeline:
     return Pipeline(stages=[chars, pairs, grams, tf, model])
 
 
-def fit_sentiment(msgs: DataFrame, labels: DataFrame) -> tuple[PipelineModel, float, float]:
-    """Fit on the labelled messages not held out; return the model, held-out accuracy and majority rate."""
-    labelled = msgs.join(key_labels(labels), ["chat_group", "msg_id"]).withColumn(
-        "label", (F.col("sentiment") + 1).cast("double")
+def held_out(msg_id: str = "msg_id") -> Column:
+    return F.pmod(F.col(msg_id), F.lit(HOLDOUT_MODULUS)) == 0
+
+
+def fit_sentiment(msgs: DataFrame, labels: DataFrame) -> PipelineModel:
+    """The model of the labelled messages that are not held out."""
+    labelled = msgs.join(key_labels(labels), ["chat_group", "msg_id"]).where(~held_out())
+    return pipeline().fit(labelled.withColumn("label", (F.col("sentiment") + 1).cast("double")))
+
+
+def accuracy(predicted: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row: ``train_keys, heldout_keys, accuracy, majority_rate``; the rates are null without held-out keys."""
+    known = predicted.join(key_labels(labels), ["chat_group", "msg_id"]).withColumn("_held", held_out())
+    right = F.avg(F.when(F.col("_held"), (F.col("predicted") == F.col("sentiment")).cast("double")))
+    shares = [F.avg(F.when(F.col("_held"), (F.col("sentiment") == s).cast("double"))) for s in (-1, 0, 1)]
+    return known.agg(
+        F.count_if(~F.col("_held")).alias("train_keys"),
+        F.count_if("_held").alias("heldout_keys"),
+        right.alias("accuracy"),
+        F.greatest(*shares).alias("majority_rate"),
     )
-    held = F.pmod(F.col("msg_id"), F.lit(HOLDOUT_MODULUS)) == 0
-    train = labelled.where(~held)
-    test = labelled.where(held)
-    model = pipeline().fit(train)
-    scored = model.transform(test)
-    stats = scored.agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"), F.count(F.lit(1)).alias("n")
-    ).first()
-    majority = test.groupBy("label").count().agg(F.max("count")).first()[0]
-    rate = (majority / stats.n) if stats.n else 0.0
-    return model, float(stats.acc or 0.0), float(rate)
 
 
 def predict(model: PipelineModel, msgs: DataFrame) -> DataFrame:
@@ -76,36 +81,40 @@ def predict(model: PipelineModel, msgs: DataFrame) -> DataFrame:
         "msg_id",
         (F.col("prediction").cast("int") - 1).alias("predicted"),
         F.array_max(prob).alias("score"),
+        "log_time",
     )
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fold_messages(message_copies(records(spark, data_dir)))
+def _predicted(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Every received message with its predicted sentiment. Stored, as fitting and scoring both read the messages."""
+    msgs = fold_messages(message_copies(records(spark, data_dir))).select("chat_group", "msg_id", "message", "log_time")
+    msgs = materialize(msgs, f"{out}/messages")
+    model = fit_sentiment(msgs, tables.read_sentiment_labels(spark, data_dir))
+    model.write().save(f"{out}/model")
+    return materialize(predict(model, msgs), f"{out}/predicted")
 
 
 def message_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predicted sentiment (-1, 0, 1) and confidence for every received message key.
 
-    Saves the fitted pipeline and a one-row table of held-out accuracy and
-    majority-class rate under the run folder.
+    Saves the fitted pipeline under the run folder.
     """
-    out = run_folder(spark, "message_sentiment", out_dir)
-    msgs = _messages(spark, data_dir).select("chat_group", "msg_id", "message", "log_time")
-    model, acc, rate = fit_sentiment(msgs, tables.read_sentiment_labels(spark, data_dir))
-    model.write().save(f"{out}/model")
-    spark.createDataFrame([(acc, rate)], "heldout_accuracy double, majority_rate double").write.parquet(f"{out}/metrics")
-    return predict(model, msgs)
+    return _predicted(spark, data_dir, run_folder(spark, "message_sentiment", out_dir)).drop("log_time")
+
+
+def message_sentiment_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well the sentiment model does on labelled messages that it never saw, as one row."""
+    predicted = _predicted(spark, data_dir, run_folder(spark, "message_sentiment", out_dir))
+    return accuracy(predicted, tables.read_sentiment_labels(spark, data_dir))
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per day and group: messages and their counts by predicted sentiment, with the positive share."""
-    msgs = _messages(spark, data_dir).select("chat_group", "msg_id", "log_time")
-    preds = message_sentiment(spark, data_dir, out_dir)
-    joined = msgs.join(preds, ["chat_group", "msg_id"]).withColumn("day", log_time_day("log_time"))
-    out = joined.groupBy("day", "chat_group").agg(
+    predicted = _predicted(spark, data_dir, run_folder(spark, "message_sentiment", out_dir))
+    out = predicted.withColumn("day", log_time_day("log_time")).groupBy("day", "chat_group").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("predicted") == -1, 1)).alias("negative"),
-        F.count(F.when(F.col("predicted") == 0, 1)).alias("neutral"),
-        F.count(F.when(F.col("predicted") == 1, 1)).alias("positive"),
+        F.count_if(F.col("predicted") == -1).alias("negative"),
+        F.count_if(F.col("predicted") == 0).alias("neutral"),
+        F.count_if(F.col("predicted") == 1).alias("positive"),
     )
     return out.withColumn("positive_share", F.col("positive") / F.col("messages"))

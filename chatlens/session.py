@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 # Session setting naming the folder where jobs write their sink outputs.
-OUTPUT_DIR_CONF = "chatlens.output.dir"
+OUTPUT_DIR_CONF = "spark.chatlens.output.dir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "chatlens") -> SparkSession:
@@ -54,7 +53,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``'s sink outputs.
 
-    The base is ``chatlens.output.dir`` when set, else a folder beside the
+    The base is ``spark.chatlens.output.dir`` when set, else a folder beside the
     checkpoints. Each call returns a new, unused sub-folder, so writing with
     overwrite semantics never replaces earlier results.
     """
@@ -62,12 +61,3 @@ def output_dir(spark: SparkSession, job: str) -> str:
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "-outputs"
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be listed from Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

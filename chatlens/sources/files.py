@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chatlens.sources.tables import MESSAGES_SCHEMA
 
@@ -28,10 +27,6 @@ CSV_EXACT = {
 # reads as null and a quoted "" stays an empty string.
 CSV_READ = {**CSV_EXACT, "nullValue": "\u0001"}
 
-FREQUENCY_SCHEMA = T.StructType(
-    [T.StructField("word", T.StringType()), T.StructField("frequency", T.LongType())]
-)
-
 
 def scan_logs(spark: SparkSession, glob: str) -> DataFrame:
     """Every matching text log, one row per physical line, blank lines kept.
@@ -91,14 +86,6 @@ def write_frequencies(df: DataFrame, path: str) -> None:
     )
 
 
-def scan_frequencies(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.schema(FREQUENCY_SCHEMA)
-        .options(**CSV_READ)
-        .csv(path)
-    )
-
-
 def write_word_list(df: DataFrame, path: str, column: str = "word") -> None:
     """Write one word per line as text, overwriting ``path``.
 

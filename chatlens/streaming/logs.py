@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from chatlens.operators import faces as FO
 from chatlens.operators import keywords as K
 from chatlens.operators import segment as S
+from chatlens.operators.store import is_folder
 from chatlens.plans import incremental as INC
 from chatlens.plans.cleaning import CLEAN_LOGS_SQL
 from chatlens.plans.faces import LOG_FACE_REPORT_SQL
@@ -57,7 +58,7 @@ def run_stream(
     lines: DataFrame,
     root: str,
     derived: dict[str, INC.Derived] | None = None,
-    after_batch=None,
+    before_commit=None,
 ) -> None:
     """Run the cleaning stream until the files available now are processed.
 
@@ -67,12 +68,9 @@ def run_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        high = batch.agg(F.max("shipped_at")).first()[0]
-        if high is None:
-            return
-        committed = INC.process(spark, root, batch, upto=high, batch_id=batch_id, derived=derived)
-        if committed and after_batch is not None:
-            after_batch(spark, batch_id)
+        high = batch.agg(F.max(F.unix_micros("shipped_at"))).first()[0]
+        if high is not None:
+            INC.process(spark, root, batch, upto=high, batch_id=batch_id, derived=derived, before_commit=before_commit)
 
     query = (
         lines.writeStream.foreachBatch(handle)
@@ -100,7 +98,10 @@ def watched_word_counts(lexicon: DataFrame, groups: DataFrame):
 
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered log table of ``data_dir`` read as a stream."""
+    """The delivered log table of ``data_dir`` read as a stream, a folder of files or a single one."""
+    table = tables.table_path(data_dir, "log_lines")
+    if is_folder(spark, table):
+        return line_stream(spark, table)
     return line_stream(spark, data_dir, name_glob="log_lines.parquet")
 
 
@@ -125,8 +126,10 @@ def face_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return face_counts_from_state(spark, root)
 
 
-def keyword_counts_from_state(spark: SparkSession, root: str, stop: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    per_file = INC.current_derived(spark, root, "words", WORD_COUNT_SCHEMA)
+def keyword_counts_from_state(
+    spark: SparkSession, root: str, stop: DataFrame, days: DataFrame | None = None, runs: list | None = None
+) -> DataFrame:
+    per_file = INC.current_derived(spark, root, "words", WORD_COUNT_SCHEMA, runs)
     if days is not None:
         per_file = per_file.join(days, "log_date", "left_semi")
     daily = per_file.groupBy("log_date", "word").agg(F.sum("frequency").cast("bigint").alias("frequency"))
@@ -136,26 +139,21 @@ def keyword_counts_from_state(spark: SparkSession, root: str, stop: DataFrame, d
 def keyword_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily keyword counts of the watched groups, kept current by the cleaning stream.
 
-    After each batch the revised counts of the days it touched are appended
-    to ``revisions`` under the run folder, tagged with the batch id.
+    The revised counts of the days that a batch touches are written under
+    ``revisions`` in a folder named like the batch's run, before that run is
+    committed. So a stop at any time loses none, and folders of runs that were
+    never committed are to be ignored.
     """
     root = run_folder(spark, "keyword_stream_daily", out_dir)
     lexicon = S.scan_lexicon(tables.read_user_dict(spark, data_dir))
     groups = tables.read_watch_groups(spark, data_dir)
     stop = K.stop_words(tables.read_stop_list(spark, data_dir))
 
-    def revise(session: SparkSession, batch_id: int) -> None:
-        runs = INC.committed_runs(session, root)
-        folder = runs[-1][1]
-        touched = session.read.parquet(f"{root}/files/{folder}") if INC._exists(session, f"{root}/files/{folder}") else None
-        if touched is None:
-            return
-        days = session.read.parquet(f"{root}/messages/{folder}").select("log_date").distinct()
-        revised = keyword_counts_from_state(session, root, stop, days).withColumn("batch_id", F.lit(batch_id))
-        revised.write.mode("append").parquet(f"{root}/revisions")
+    def revise(runs: list, days: DataFrame) -> None:
+        keyword_counts_from_state(spark, root, stop, days, runs).write.parquet(f"{root}/revisions/{runs[-1][1]}")
 
     run_stream(
-        stream_source(spark, data_dir), root, derived={"words": watched_word_counts(lexicon, groups)}, after_batch=revise
+        stream_source(spark, data_dir), root, derived={"words": watched_word_counts(lexicon, groups)}, before_commit=revise
     )
     return keyword_counts_from_state(spark, root, stop)
 
