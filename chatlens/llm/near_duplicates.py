@@ -14,8 +14,11 @@ Groups of copies can be very large, so pairs are never listed within a group:
    anything and drops out. This removes documents that only share a passage.
 3. The others are compared with one leader of each sketch, the one with the
    fewest shingles of its own, which is the original among edited copies.
-4. Only documents left outside their leader's component are compared with the
-   others that share the sketch, so no link between components is lost.
+4. Only documents left outside their leader's component may meet others that
+   share the sketch. What each of the two has changed of the leader is known as
+   a small bit map, which bounds the changes that they can have in common. Pairs
+   are compared only where similarity is still possible, so no link between
+   components is lost.
 """
 
 from __future__ import annotations
@@ -39,6 +42,9 @@ SIMILARITY = 0.8
 # at least one of 16 with 0.9998.
 SKETCHES, MINIMA = 16, 4
 
+# Size of the bit map of a text's differences from its leader.
+CHANGE_BITS = 512
+
 # Labels looked at first when the smallest are sought; nearly always enough.
 LIKELY = 24
 
@@ -82,15 +88,16 @@ def _rank(groups: np.ndarray) -> np.ndarray:
     return at - np.maximum.accumulate(np.where(new, at, 0))
 
 
-def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles that an alignment of two labelled sequences matches, as a share of all.
+def align(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> tuple[float, np.ndarray]:
+    """Share of shingles that an alignment of two labelled sequences matches, and those that only one has.
 
     Labels are unique within a text, so the best alignment is the longest
     rising run of matched places. Matches far off the diagonal are left out: at
     a share of ``least`` no more than that many shingles can have moved.
     """
+    changed = np.setxor1d(a, b, assume_unique=True)
     if not len(a) or not len(b):
-        return 0.0
+        return 0.0, changed
     _, x, y = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     band = (1 - least) / (1 + least) * (len(a) + len(b)) + 1
     inside = np.abs(x - y) <= band
@@ -105,24 +112,35 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
             at = int(np.searchsorted(tails[:matched], place))
             tails[at] = place
             matched = max(matched, at + 1)
-    return matched / (len(a) + len(b) - matched)
+    return matched / (len(a) + len(b) - matched), changed
+
 
+def compare_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``pairs`` (``src``, ``dst`` and more) with the result of comparing their ``texts`` (``id, text``).
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Those of ``pairs`` (``src, dst``) whose ``texts`` (``id, text``) align to ``least`` or more."""
+    Adds ``near``, ``differ`` (shingles that only one of the two has) and
+    ``changes``, a bit map of those.
+    """
     joined = pairs.join(texts.toDF("src", "src_text"), "src").join(texts.toDF("dst", "dst_text"), "dst")
+    kept = pairs.columns
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+            left, right = batch.column(len(kept)).to_pylist(), batch.column(len(kept) + 1).to_pylist()
             for low, high in chunks([a + b for a, b in zip(left, right)]):
                 labels, bounds = labelled_shingles(left[low:high] + right[low:high])
                 own = [labels[a:b] for a, b in zip(bounds, bounds[1:])]
                 n = high - low
-                kept = pa.array([aligned_share(own[i], own[n + i], least) >= least for i in range(n)], pa.bool_())
-                yield pa.RecordBatch.from_arrays([batch.column(i).slice(low, n).filter(kept) for i in (0, 1)], names=["src", "dst"])
+                share, changed = zip(*[align(own[i], own[n + i], least) for i in range(n)])
+                bits = np.zeros((n, CHANGE_BITS), bool)
+                for i, own_ in enumerate(changed):
+                    bits[i, (own_ % np.uint64(CHANGE_BITS)).astype(np.int64)] = True
+                maps = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (CHANGE_BITS // 64)), pa.array(np.packbits(bits).view(np.int64)))
+                found = [pa.array(np.array(share) >= least), pa.array([len(c) for c in changed], pa.int64()), maps]
+                yield pa.RecordBatch.from_arrays([*[batch.column(i).slice(low, n) for i in range(len(kept))], *found], names=[*kept, "near", "differ", "changes"])
 
-    return joined.select("src", "dst", "src_text", "dst_text").mapInArrow(run, pairs.select("src", "dst").schema)
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in pairs.schema] + ["near boolean, differ bigint, changes array<bigint>"])
+    return joined.select(*kept, "src_text", "dst_text").mapInArrow(run, schema)
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -147,7 +165,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text_col: str =
     known = materialize(map_texts(every, "text", "n bigint, keys array<bigint>", compute, keep=["id", "digest"]), f"{folder}/sketches")
     originals = known.where("digest is not null").groupBy("digest").agg(F.min("id").alias("original"))
     distinct = known.join(originals, "digest").where("id = original")
-    keyed = distinct.select("id", "n", F.explode("keys").alias("key")).distinct()
+    keyed = distinct.select("id", "n", F.array_distinct("keys").alias("keys")).select("*", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
     crowded = materialize(keyed.join(shared, "key"), f"{folder}/crowded")
 
@@ -156,31 +174,43 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text_col: str =
     members = crowded.join(_with_own(texts), "id").where(F.col("n") - F.col("own") >= least * F.col("n"))
     members = materialize(members, f"{folder}/members")
 
-    leaders = members.groupBy("key").agg(F.min(F.struct((F.col("own") / F.col("n")).alias("rate"), "id", "n", "own")).alias("to"))
-    star = members.join(leaders, "key").where(F.col("id") != F.col("to.id")).where(_possible(F.col("to.n"), F.col("to.own"), least))
-    tried = materialize(star.select(F.col("id").alias("src"), F.col("to.id").alias("dst")).distinct(), f"{folder}/tried")
-    links = materialize(similar_pairs(tried, texts, least), f"{folder}/links")
-
-    parts = connected_components(links).toDF("id", "part")
-    placed = members.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
-    led = leaders.select("key", F.col("to.id").alias("id")).join(parts, "id", "left").select("key", F.coalesce("part", "id").alias("led"))
-    placed = materialize(placed.join(led, "key"), f"{folder}/placed")
-    astray = placed.where("part <> led")
-    other = placed.select("key", F.struct("id", "n", "own", "part", "led").alias("to"))
+    # The leader has the smallest part of shingles that are its own alone.
+    leaders = members.groupBy("key").agg(F.min_by("id", F.struct(F.col("own") / F.col("n"), "id")).alias("leader"))
+    members = materialize(members.join(leaders, "key"), f"{folder}/led")
+    star = members.where("id <> leader").select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
+    tried = materialize(compare_pairs(star, texts, least), f"{folder}/tried")
+    parts = materialize(connected_components(tried.where("near")).toDF("id", "part"), f"{folder}/parts")
+
+    placed = members.join(parts, "id", "left").join(parts.toDF("leader", "main"), "leader", "left")
+    placed = placed.join(tried.select(F.col("src").alias("id"), F.col("dst").alias("leader"), "differ", "changes"), ["id", "leader"], "left")
+    unchanged = F.array_repeat(F.lit(0).cast("bigint"), CHANGE_BITS // 64)  # the leader itself
+    placed = placed.select(
+        "key",
+        *("id", "n", "own", "keys"),
+        F.coalesce("part", "id").alias("part"),
+        F.coalesce("main", "leader").alias("main"),
+        F.coalesce("differ", F.lit(0)).alias("differ"),
+        F.coalesce("changes", unchanged).alias("changes"),
+    )
+    placed = materialize(placed, f"{folder}/placed")
+    other = placed.select("key", F.struct(*[c for c in placed.columns if c != "key"]).alias("to"))
     rest = (
-        astray.join(other, "key")
-        .where(F.col("part") != F.col("to.part"))
-        .where((F.col("to.part") == F.col("to.led")) | (F.col("id") < F.col("to.id")))
-        .where(_possible(F.col("to.n"), F.col("to.own"), least))
-        .select(F.col("id").alias("src"), F.col("to.id").alias("dst"))
-        .distinct()
-        .join(tried, ["src", "dst"], "left_anti")
+        placed.where("part <> main")
+        .join(other, "key")
+        .where("part <> to.part and (to.part = to.main or id < to.id)")
+        .where(_possible(least))
+        .where(F.array_min(F.array_intersect("keys", "to.keys")) == F.col("key"))  # each pair once
+        .select(F.col("id").alias("src"), F.col("to.id").alias("dst"), "part", F.col("to.part").alias("to_part"))
+        .join(tried.select("src", "dst"), ["src", "dst"], "left_anti")
     )
-    links = links.union(materialize(similar_pairs(rest, texts, least), f"{folder}/rest"))
+    joins = compare_pairs(materialize(rest, f"{folder}/rest"), texts, least).where("near").select(F.col("part").alias("src"), F.col("to_part").alias("dst"))
+    wholes = connected_components(joins).toDF("part", "whole")
 
-    classes = connected_components(links).toDF("original", "class_id")
-    whole = known.join(originals, "digest", "left").join(classes, "original", "left")
-    return whole.select(F.col("id").alias(key), F.coalesce("class_id", "original", "id").alias("class_id"))
+    # A part that is joined to others may be a single document, which is in no link of its own.
+    single = wholes.join(parts, F.col("id") == wholes["part"], "left_anti").select(F.col("part").alias("original"), F.col("whole").alias("class_id"))
+    classes = parts.join(wholes, "part", "left").select(F.col("id").alias("original"), F.coalesce("whole", "part").alias("class_id")).union(single)
+    result = known.join(originals, "digest", "left").join(classes, "original", "left")
+    return result.select(F.col("id").alias(key), F.coalesce("class_id", "original", "id").alias("class_id"))
 
 
 def _with_own(texts: DataFrame) -> DataFrame:
@@ -195,9 +225,25 @@ def _with_own(texts: DataFrame) -> DataFrame:
     return texts.select("id").join(single.groupBy("id").agg(F.count("*").alias("own")), "id", "left").fillna(0, ["own"])
 
 
-def _possible(n: Column, own: Column, least: float) -> Column:
-    """Whether two texts can reach ``least`` with the shingles that only one of them has."""
-    return (F.col("n") - F.col("own") >= least * (F.col("n") + own)) & (n - own >= least * (n + F.col("own")))
+def _possible(least: float) -> Column:
+    """Whether a member and another one, ``to``, can be similar, by how they differ from their leader.
+
+    Two sets differ in what each has changed of a third, less twice the changes
+    they have in common. A shingle that no other text has is never in common.
+    Nor are there more common changes than common bits, but for those changes
+    that share a bit within one map.
+    """
+
+    def total(bits: Column) -> Column:
+        return F.aggregate(F.transform(bits, lambda b: F.bit_count(b).cast("bigint")), F.lit(0).cast("bigint"), lambda s, b: s + b)
+
+    changes, others = F.col("changes"), F.col("to.changes")
+    hidden = F.least(F.col("differ") - total(changes), F.col("to.differ") - total(others))
+    shared = total(F.zip_with(changes, others, lambda a, b: a.bitwiseAND(b))) + hidden
+    alone = F.least(F.col("differ") - F.col("own"), F.col("to.differ") - F.col("to.own"))
+    most = (1 - least) / (1 + least) * (F.col("n") + F.col("to.n"))
+    both = F.col("differ") + F.col("to.differ")
+    return (both - 2 * alone <= most) & (both - 2 * shared <= most)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
