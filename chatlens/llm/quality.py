@@ -116,9 +116,14 @@ def gradient(p: dict[str, np.ndarray], x: np.ndarray, bounds: np.ndarray, y: np.
     ds = da[:, None] * p["w"] * f["t"] * f["s"] * (1 - f["s"])
     dh = (f["a"][:, None] * dz + dt @ p["V"].T + ds @ p["U"].T) * (1 - f["h"] ** 2)
     return {
-        "E": ((x - p["mean"]) / p["scale"]).T @ dh, "e": dh.sum(0), "V": f["h"].T @ dt, "U": f["h"].T @ ds,
-        "w": (f["t"] * f["s"]).T @ da, "c": f["z"].T @ d, "b": d.sum(keepdims=True),
-    }
+        "E": ((x - p["mean"]) / p["scale"]).T @ dh,
+        "e": dh.sum(0),
+        "V": f["h"].T @ dt,
+        "U": f["h"].T @ ds,
+        "w": (f["t"] * f["s"]).T @ da,
+        "c": f["z"].T @ d,
+        "b": d.sum(keepdims=True),
+    }
 
 
 def train(bags: list[np.ndarray], labels: list[int], hidden: int = 24, gates: int = 12, epochs: int = 30, rate: float = 0.01) -> dict[str, np.ndarray]:

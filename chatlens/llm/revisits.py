@@ -56,7 +56,10 @@ def merged_headers(stored: Column, update: Column) -> Column:
 
 def _same_content(stored: Column, revisit: Column) -> Column:
     """Whether validators agree: entity tags if both have one, else dates; null if nothing compares."""
-    tag = lambda h: F.regexp_replace(h["etag"], "^W/", "")  # weak tags suffice for an unchanged page
+
+    def tag(headers: Column) -> Column:
+        return F.regexp_replace(headers["etag"], "^W/", "")  # weak tags suffice for an unchanged page
+
     return F.coalesce(tag(stored) == tag(revisit), stored["last-modified"] == revisit["last-modified"])
 
 

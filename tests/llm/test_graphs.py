@@ -39,9 +39,15 @@ def test_url_parts(spark):
 
 def test_blocks_reach_aliases_but_not_allowed_ones(spark):
     pages = {
-        1: "http://bad.net/x/1", 2: "http://alias.org/1", 3: "http://far.org/1", 4: "http://good.bad.net/x/ok/1",
-        5: "http://alone.org/", 6: "http://notbad.net/x/1", 7: None, 8: "http://alias.org/1",
-    }
+        1: "http://bad.net/x/1",
+        2: "http://alias.org/1",
+        3: "http://far.org/1",
+        4: "http://good.bad.net/x/ok/1",
+        5: "http://alone.org/",
+        6: "http://notbad.net/x/1",
+        7: None,
+        8: "http://alias.org/1",
+    }
     links = [(pages[2], pages[1]), (pages[3], "http://unlisted.org/"), ("http://unlisted.org/", pages[2]), (pages[4], pages[1]), (None, pages[5])]
     rules = [("bad.net/x/", "block"), ("bad.net/x/ok/", "allow"), ("net/", "allow"), ("org/never", "block")]
     found = judge_urls(
