@@ -1,21 +1,24 @@
-"""A keyed Parquet table that takes upserts, one immutable version per change.
+"""A keyed Parquet table that takes upserts and rewrites only the slices they touch.
 
-Versions live in ``<root>/v=<n>``; a one-row commit record per version in
-``<root>/_commits`` names the versions that are complete. Readers take the
-highest committed version, so a run that stops half-way leaves the table as
-it was. A merge that changes no row writes nothing, so rerunning the same
-input leaves the table untouched.
+Rows are stored in slices, for example one for each day. A merge writes new
+files for the slices that change, under ``<root>/data/v=<n>``, and then a commit
+record that names them. A slice's rows are those of the last committed version
+that has it, so a run that stops half-way leaves the table as it was, and no
+file is ever changed. A merge that changes no row writes no version.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("rows", T.LongType())])
+COMMIT_SCHEMA = T.StructType(
+    [T.StructField("version", T.LongType()), T.StructField("slices", T.ArrayType(T.StringType()))]
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -30,48 +33,52 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(hpath) and system.getFileStatus(hpath).isDirectory()
 
 
-def current_version(spark: SparkSession, root: str) -> int:
-    """The highest committed version, 0 for a table with none."""
+def _latest(spark: SparkSession, root: str) -> dict[str, int]:
+    """The last committed version of every slice (a name and a number each, never rows)."""
     commits = f"{root}/_commits"
     if not _exists(spark, commits):
-        return 0
-    value = spark.read.schema(COMMIT_SCHEMA).json(commits).agg(F.max("version")).first()[0]
-    return int(value or 0)
+        return {}
+    rows = spark.read.schema(COMMIT_SCHEMA).json(commits).orderBy("version").collect()
+    return {name: r["version"] for r in rows for name in r["slices"]}
+
+
+def current_version(spark: SparkSession, root: str) -> int:
+    """The highest committed version, 0 for a table with none."""
+    return max(_latest(spark, root).values(), default=0)
 
 
-def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The table at its latest committed version; empty with ``schema`` when new."""
-    version = current_version(spark, root)
-    if version == 0:
+def read_store(spark: SparkSession, root: str, schema: T.StructType, slices: Sequence[str] | None = None) -> DataFrame:
+    """The table as last committed, or only some of its slices; empty with ``schema`` when there are none."""
+    wanted = {s: v for s, v in _latest(spark, root).items() if slices is None or s in slices}
+    if not wanted:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={version}")
+    return spark.read.schema(schema).parquet(*[f"{root}/data/v={v}/slice={s}" for s, v in wanted.items()])
 
 
 def upsert(
-    spark: SparkSession,
-    root: str,
-    updates: DataFrame,
-    key: Sequence[str],
-    partition_by: Sequence[str] = (),
+    spark: SparkSession, root: str, updates: DataFrame, key: Sequence[str], slice_by: Column | None = None
 ) -> tuple[DataFrame, bool]:
     """Merge ``updates`` into the table: new keys are inserted, existing keys replaced.
 
     Returns the table after the merge and whether a new version was written.
-    ``updates`` must hold one row per key.
+    ``updates`` must hold one row per key. ``slice_by`` names a row's slice; it
+    must follow from the key, be fit for a folder name, and be the same for
+    every merge. Without it the table is one slice.
     """
     schema = updates.schema
-    current = read_store(spark, root, schema)
-    changed = updates.exceptAll(current.select(*updates.columns))
-    if changed.limit(1).count() == 0:
-        return current, False
-    kept = current.join(updates.select(*key), list(key), "left_anti")
-    merged = kept.unionByName(updates)
+    own = F.lit("all") if slice_by is None else slice_by
+    # Stored once, as the merge reads the updates several times.
+    staged = f"{root}/_updates/{uuid.uuid4().hex}"
+    updates.write.parquet(staged)
+    updates = spark.read.schema(schema).parquet(staged)
+    touched = [r[0] for r in updates.select(own).distinct().collect()]
+    current = read_store(spark, root, schema, touched)
+    slices = [r[0] for r in updates.exceptAll(current).select(own).distinct().collect()]
+    if not slices:
+        return read_store(spark, root, schema), False
+    current, updates = read_store(spark, root, schema, slices), updates.where(own.isin(slices))
+    merged = current.join(updates.select(*key), list(key), "left_anti").unionByName(updates).withColumn("slice", own)
     version = current_version(spark, root) + 1
-    writer = merged.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/v={version}")
-    table = spark.read.schema(schema).parquet(f"{root}/v={version}").select(*updates.columns)
-    rows = table.count()
-    spark.createDataFrame([(version, rows)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_commits")
-    return table, True
+    merged.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{root}/data/v={version}")
+    spark.createDataFrame([(version, slices)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_commits")
+    return read_store(spark, root, schema), True

@@ -25,6 +25,9 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading back cuts the lineage, so later actions neither recompute the
     plan nor depend on executors that held its shuffle output.
     """
+    if partition_by:
+        # Few files for each partition value, and more than one task for a large one.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

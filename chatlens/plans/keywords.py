@@ -224,16 +224,10 @@ def word_cooccurrence(spark: SparkSession, data_dir: str, min_messages: int = 5)
     support = words.groupBy("word").agg(F.sum("_mult").alias("_support")).where(F.col("_support") >= min_messages)
     frequent = words.join(support.select("word"), "word", "left_semi")
     sets = frequent.groupBy("_h1", "_h2", "_mult").agg(F.array_sort(F.collect_list("word")).alias("_w"))
-    pairs = F.flatten(
-        F.transform(
-            "_w",
-            lambda a, i: F.transform(F.slice("_w", i + 2, F.size("_w")), lambda b: F.struct(a.alias("a"), b.alias("b"))),
-        )
-    )
-    exploded = sets.where(F.size("_w") >= 2).select("_mult", F.explode(pairs).alias("_p"))
-    counted = exploded.groupBy(F.col("_p.a").alias("word_a"), F.col("_p.b").alias("word_b")).agg(
-        F.sum("_mult").cast("bigint").alias("messages")
-    )
+    # Each word meets those after it, one row at a time, so that no row holds all pairs of a text.
+    first = sets.select("_mult", "_w", F.posexplode("_w").alias("_i", "word_a"))
+    pairs = first.select("_mult", "word_a", F.explode(F.slice("_w", F.col("_i") + 2, F.size("_w"))).alias("word_b"))
+    counted = pairs.groupBy("word_a", "word_b").agg(F.sum("_mult").cast("bigint").alias("messages"))
     return counted.where(F.col("messages") >= min_messages)
 
 

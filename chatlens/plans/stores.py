@@ -8,7 +8,7 @@ nothing, and copies of one message in several files count once per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import trailing_msg_id
@@ -22,6 +22,12 @@ MESSAGE_KEY = ["chat_group", "msg_id", "log_file"]
 MEMBER_KEY = ["chat_group", "member_no", "log_file"]
 
 
+def file_day() -> Column:
+    """The day in a log file's name, by which the stores are sliced."""
+    day = F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})\.log$", 1)
+    return F.when(day != "", day).otherwise("other")
+
+
 def message_copies(recs: DataFrame) -> DataFrame:
     """Received records that pass the cleaning and end in a message id, one row per copy.
 
@@ -63,7 +69,7 @@ def merge_message_store(spark: SparkSession, root: str, copies: DataFrame) -> Da
     per_file = copies.groupBy(*MESSAGE_KEY).agg(
         F.min_by(F.struct("line_no", "log_time", "sender", "message"), "line_no").alias("_c")
     ).select(*MESSAGE_KEY, "_c.line_no", "_c.log_time", "_c.sender", "_c.message")
-    table, _ = store.upsert(spark, root, per_file, MESSAGE_KEY)
+    table, _ = store.upsert(spark, root, per_file, MESSAGE_KEY, file_day())
     return fold_messages(table)
 
 
@@ -78,7 +84,7 @@ def merge_messages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def merge_member_registry(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
     """Upsert per-file member facts into the registry at ``root`` and return one row per member."""
-    table, _ = store.upsert(spark, root, events, MEMBER_KEY)
+    table, _ = store.upsert(spark, root, events, MEMBER_KEY, file_day())
     return activity.member_registry(table)
 
 

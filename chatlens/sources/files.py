@@ -42,10 +42,16 @@ def scan_logs(spark: SparkSession, glob: str) -> DataFrame:
         F.monotonically_increasing_id().alias("mono_id"),
         F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    order = Window.partitionBy("log_file").orderBy("block_start", "mono_id")
-    return raw.select(
+    # Lines are numbered within the blocks that the files are read in, and each
+    # block starts after the lines of the blocks before it.
+    counts = raw.groupBy("log_file", "block_start").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("log_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("log_file", "block_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    order = Window.partitionBy("log_file", "block_start").orderBy("mono_id")
+    numbered = raw.withColumn("_k", F.row_number().over(order)).join(starts, ["log_file", "block_start"])
+    return numbered.select(
         "log_file",
-        F.row_number().over(order).cast("bigint").alias("line_no"),
+        (F.col("_before") + F.col("_k")).cast("bigint").alias("line_no"),
         "line",
         F.try_to_date(F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})\.log$", 1)).alias("log_date"),
         F.regexp_extract("log_file", r"([^/]+)/[^/]+$", 1).alias("instance"),

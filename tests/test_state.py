@@ -28,6 +28,15 @@ def test_upsert_inserts_updates_and_ignores_reruns(spark, scratch_dir):
     assert wrote and helpers.rows_of(table) == [("a", 1), ("b", 3), ("c", 4)]
 
 
+def test_upsert_rewrites_only_touched_slices(spark, scratch_dir):
+    root, day = f"{scratch_dir}/store", F.substring("k", 1, 1)
+    store.upsert(spark, root, spark.createDataFrame([("a1", 1), ("a2", 2), ("b1", 3)], "k string, v long"), ["k"], day)
+    change = spark.createDataFrame([("b1", 3), ("a2", 5), ("c1", None)], "k string, v long")
+    table, wrote = store.upsert(spark, root, change, ["k"], day)
+    assert wrote and helpers.rows_of(table) == [("a1", 1), ("a2", 5), ("b1", 3), ("c1", None)]
+    assert sorted(d for d in os.listdir(f"{root}/data/v=2") if d.startswith("slice")) == ["slice=a", "slice=c"]
+
+
 def test_merge_messages_rerun_changes_nothing(spark, sf0001, scratch_dir):
     root = f"{scratch_dir}/messages"
     copies = stores.message_copies(records(spark, sf0001))
