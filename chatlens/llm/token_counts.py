@@ -91,34 +91,48 @@ def build_trees(texts: list[str | None], vocabulary: ByteBpe) -> list[CountTree]
     return trees
 
 
-def apply_edit(text: str, tree: CountTree, vocabulary: ByteBpe, at: int, removed: int, inserted: str) -> tuple[str, int]:
-    """The text after an edit, with ``tree`` brought up to date, and the characters encoded again.
+def apply_edits(texts: list[str], trees: list[CountTree], vocabulary: ByteBpe, edits: list[tuple[int, int, str] | None]) -> list[int]:
+    """Apply one edit to each text, and bring its tree up to date.
 
-    ``removed`` characters from ``at`` on give way to ``inserted``. Places
-    outside the text are moved to its nearest end.
+    An edit is the place, the number of characters removed there, and the text
+    put in; places outside the text are moved to its nearest end. ``texts`` is
+    changed in place. Returns the characters of each text that were encoded
+    again; the parts of all texts are encoded together.
     """
-    at = min(max(at, 0), len(text))
-    removed = min(max(removed, 0), len(text) - at)
-    first, begin = tree.find(at)
-    while begin > 0 and at - begin < CONTEXT_CHARS:
-        first, begin = tree.find(begin - 1)
-    last, last_begin = tree.find(at + removed)
-    half = len(tree.chars) // 2
-    end = last_begin + int(tree.chars[half + last])
-    after = text[:at] + inserted + text[at + removed :]
-    moved = len(inserted) - removed
-    while True:
+    encoded = [0] * len(texts)
+    waiting = []
+    for i, edit in enumerate(edits):
+        if edit is None:
+            continue
+        text, tree = texts[i], trees[i]
+        at = min(max(edit[0], 0), len(text))
+        removed = min(max(edit[1], 0), len(text) - at)
+        first, begin = tree.find(at)
+        while begin > 0 and at - begin < CONTEXT_CHARS:
+            first, begin = tree.find(begin - 1)
+        last, last_begin = tree.find(at + removed)
+        end = last_begin + int(tree.chars[len(tree.chars) // 2 + last])
+        texts[i] = text[:at] + edit[2] + text[at + removed :]
+        waiting.append((i, first, begin, last, end, len(edit[2]) - removed))
+    while waiting:
         # The next characters show whether a piece still begins where the region ends.
-        region = after[begin : end + moved]
-        start, coded, marks = vocabulary.encode_pieces([region + after[end + moved : end + moved + CONTEXT_CHARS]])
-        if end == len(text) or len(region) in start[: marks[0]]:
-            break
-        last, last_begin = tree.find(end)
-        end = last_begin + int(tree.chars[half + last])
-    inside = start[: marks[0]] < len(region)
-    counts = np.fromiter(map(len, coded), np.int64, len(coded))[: marks[0]][inside] // 4
-    tree.put(first, *_leaves(start[: marks[0]][inside], counts, len(region), last - first + 1))
-    return after, len(region)
+        regions = [texts[i][begin : end + moved + CONTEXT_CHARS] for i, _, begin, _, end, moved in waiting]
+        start, coded, marks = vocabulary.encode_pieces(regions)
+        counts = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        low, base, again = 0, 0, []
+        for (i, first, begin, last, end, moved), mark in zip(waiting, marks.tolist()):
+            tree, size = trees[i], end + moved - begin
+            own = start[low:mark] - base
+            inside = int(np.searchsorted(own, size))
+            if end + moved == len(texts[i]) or (inside < len(own) and own[inside] == size):
+                tree.put(first, *_leaves(own[:inside], counts[low : low + inside], size, last - first + 1))
+                encoded[i] = size
+            else:
+                last, last_begin = tree.find(end)
+                again.append((i, first, begin, last, last_begin + int(tree.chars[len(tree.chars) // 2 + last]), moved))
+            low, base = mark + 1, int(start[mark]) + 1
+        waiting = again
+    return encoded
 
 
 def count_edited(df: DataFrame, vocabulary: ByteBpe, key: str = "doc_id", text_col: str = "text", edits_col: str = "edits", tree_col: str | None = None) -> DataFrame:
@@ -148,13 +162,11 @@ def count_edited(df: DataFrame, vocabulary: ByteBpe, key: str = "doc_id", text_c
                 own, edits, kept = texts[low:high], batch.column(2).slice(low, high - low).to_pylist(), batch.column(3).slice(low, high - low).to_pylist()
                 new = iter(build_trees([t for t, k in zip(own, kept) if k is None], shared.value))
                 trees = [next(new) if k is None else CountTree(np.array(k["chars"]), np.array(k["tokens"])) for k in kept]
-                before, encoded = [int(t.tokens[1]) for t in trees], []
-                for i, tree in enumerate(trees):
-                    total = 0
-                    for e in edits[i] or []:
-                        own[i], n = apply_edit(own[i], tree, shared.value, e["at"] or 0, e["removed"] or 0, e["inserted"] or "")
-                        total += n
-                    encoded.append(total)
+                before, encoded = [int(t.tokens[1]) for t in trees], [0] * len(own)
+                for step in range(max((len(e or []) for e in edits), default=0)):
+                    now = [e[step] if e and step < len(e) else None for e in edits]
+                    now = [e and (e["at"] or 0, e["removed"] or 0, e["inserted"] or "") for e in now]
+                    encoded = [n + m for n, m in zip(encoded, apply_edits(own, trees, shared.value, now))]
                 after = [int(t.tokens[1]) for t in trees]
                 shown = pa.StructArray.from_arrays([_lists([t.chars for t in trees]), _lists([t.tokens for t in trees])], ["chars", "tokens"])
                 yield pa.RecordBatch.from_arrays(

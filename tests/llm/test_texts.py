@@ -8,7 +8,7 @@ import tiktoken
 
 from chatlens.llm import token_counts
 from chatlens.llm.byte_bpe import decode, encode, load_vocabulary
-from chatlens.llm.token_counts import apply_edit, build_trees, count_edited
+from chatlens.llm.token_counts import apply_edits, build_trees, count_edited
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -58,12 +58,13 @@ def test_tables_round_trip(spark, vocabulary):
 def test_counts_follow_edits(vocabulary, reference, leaf, monkeypatch):
     monkeypatch.setattr(token_counts, "LEAF_PIECES", leaf)
     rng = random.Random(leaf)
-    for _ in range(400):
-        text = made_up(rng, rng.randint(0, 60)).replace("\U0010ffff", "")
-        tree = build_trees([text], vocabulary)[0]
-        for _ in range(4):
-            new = made_up(rng, rng.choice([0, 1, 2, 9])).replace("\U0010ffff", "")
-            text, _ = apply_edit(text, tree, vocabulary, rng.randint(0, len(text) + 2), rng.choice([0, 0, 1, 3, 20]), new)
+    texts = [made_up(rng, rng.randint(0, 60)).replace("\U0010ffff", "") for _ in range(400)]
+    trees = build_trees(texts, vocabulary)
+    for _ in range(4):
+        edits = [(rng.randint(0, len(t) + 2), rng.choice([0, 0, 1, 3, 20]), made_up(rng, rng.choice([0, 1, 2, 9])).replace("\U0010ffff", "")) for t in texts]
+        edits[rng.randrange(400)] = None
+        apply_edits(texts, trees, vocabulary, edits)
+        for text, tree in zip(texts, trees):
             assert (tree.tokens[1], tree.chars[1]) == (len(reference(text)), len(text))
 
 
