@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Code points handled at once. A longer text forms a chunk of its own.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 19
 
 # Rows of an Arrow batch that become Python strings at once.
-BATCH_ROWS = 10_000
+BATCH_ROWS = 512
 
 # Odd multiplier of the word hash and the two of its final mixing step.
 WORD_BASE = np.uint64(0x9E3779B97F4A7C15)

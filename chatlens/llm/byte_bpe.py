@@ -27,7 +27,7 @@ from chatlens.llm.batches import code_points, map_texts
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 # Pieces whose tokens a worker remembers; the cache starts anew beyond that.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 250_000
 
 # Classes of characters, as far as cutting tells them apart.
 END, SPACE, BLANK, NUMBER, OTHER, QUOTE, LETTER, SUFFIX, L, R_OR_V, E = range(11)
