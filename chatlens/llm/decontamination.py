@@ -1,85 +1,58 @@
 """Finding benchmark passages in documents.
 
-Windows of about the size of the benchmark items slide over every document, one
-word at a time. Each has a SimHash of its word pairs. Bit counts of a long window are sums
-of those of shorter ones, so every size costs one addition. An index over the items' fingerprints
-finds all within the radius: 64 bits in four blocks cannot hold eight errors
-without a block that has at most one, and each item is listed under every value
-that is one bit off. Candidates are then compared by their five-word shingles.
+Every item is listed by short windows along its whole length: so many that a
+passage which is similar enough has at least one of them unchanged, wherever
+it was edited. Windows of the same size slide over every document, one word at a
+time, and each has a SimHash of its word pairs. An index over the items'
+fingerprints finds all within the radius: 64 bits in four blocks cannot hold
+three errors without a block that has none. Around every window found, the
+five-word shingles of all places that the item may take are compared.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm.batches import WORD_BASE, Words, label_repeats, map_texts, mix, shingles, words_of
+from chatlens.llm.batches import WORD_BASE, Words, map_texts, mix, shingles, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-# Differing bits up to which every fingerprint is found: one error for each
-# block, and three more.
-BLOCKS, BLOCK_BITS, RADIUS = 4, 16, 7
+# A similar passage lacks at most one in so many of an item's shingles. With a
+# window listed at every such step, and at the end, one more is listed than can be lacking.
+STEP = int(1 / (1 - SIMILARITY) + 1e-9)
 
-# Word pairs whose windows are counted at once, so that the counts stay in the cache.
-BLOCK_PAIRS = 2048
+# Differing bits up to which every fingerprint is found. An unchanged window has none.
+BLOCKS, BLOCK_BITS, RADIUS = 4, 16, 3
 
 # Items whose index is broadcast at once. A larger benchmark is searched in turns.
 MAX_ITEMS = 20_000
 
 
-def window_pairs(words: int) -> int:
-    """Word pairs in the window for an item of so many words: 2^k or 3 * 2^k, as many as fit."""
-    power = 1 << ((words - 1).bit_length() - 1)
-    return power * 3 // 2 if power > 1 and power * 3 // 2 <= words - 1 else power
-
+def window_prints(words: np.ndarray) -> np.ndarray:
+    """SimHash of the four word pairs in every run of five words.
 
-def window_prints(words: np.ndarray, widths: set[int]) -> dict[int, np.ndarray]:
-    """SimHash of every run of ``width`` word pairs: for each bit, whether most pairs have it set."""
+    A bit is set if most pairs have it set; the first pair decides a tie.
+    """
     pairs = mix(words[:-1] * WORD_BASE + words[1:])
-    longest = max(widths)
-    kind = np.uint8 if longest < 256 else np.uint32
-    found: dict[int, list[np.ndarray]] = {w: [] for w in widths}
-    for low in range(0, len(pairs), BLOCK_PAIRS):
-        own = pairs[low : low + BLOCK_PAIRS + longest - 1]
-        count = np.unpackbits(own.view(np.uint8)).reshape(-1, 64).astype(kind, copy=False)
-        width = 1
-        while True:
-            double = count[:-width] + count[width:]
-            for size, sums in ((width, count), (width * 3, None)):
-                if size in found:
-                    sums = double[: -width] + count[2 * width :] if sums is None else sums
-                    found[size].append(np.packbits(sums[:BLOCK_PAIRS] > size // 2).view(np.uint64))
-            width *= 2
-            if width > longest or width > len(own):
-                break
-            count = double
-    return {w: np.concatenate([*parts, np.zeros(0, np.uint64)]) for w, parts in found.items()}
-
-
-@dataclass
-class Shelf:
-    """Fingerprints of the items that share a window size, listed by block value."""
+    a, b, c, d = (pairs[k : len(pairs) - 3 + k] for k in range(4))
+    return a & (b | c | d) | b & c & d
+
 
-    prints: list[int] = field(default_factory=list)
-    item: list[int] = field(default_factory=list)
-    shift: list[int] = field(default_factory=list)
+class Shelf:
+    """Fingerprints listed by the value of each of their blocks."""
 
-    def close(self) -> None:
-        """Build the lists: for each block, items in order of the values they stand under."""
-        self.codes = np.array(self.prints, np.uint64)
-        near = np.concatenate(([0], 1 << np.arange(BLOCK_BITS))).astype(np.uint64)
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
         self.listed, self.starts = [], []
         for b in range(BLOCKS):
-            value = ((self.codes >> np.uint64(b * BLOCK_BITS)) & np.uint64(0xFFFF))[:, None] ^ near
-            order = np.argsort(value.ravel(), kind="stable")
-            self.listed.append(order // len(near))
-            self.starts.append(np.searchsorted(value.ravel()[order], np.arange((1 << BLOCK_BITS) + 1)).astype(np.int32))
+            value = (codes >> np.uint64(b * BLOCK_BITS)) & np.uint64(0xFFFF)
+            order = np.argsort(value, kind="stable")
+            self.listed.append(order)
+            self.starts.append(np.searchsorted(value[order], np.arange((1 << BLOCK_BITS) + 1)).astype(np.int32))
 
     def search(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a window and an entry within the radius."""
@@ -96,55 +69,67 @@ class Shelf:
         return np.divmod(np.unique(np.concatenate(found)), len(self.codes))
 
 
+def best_place(own: np.ndarray, last: int, values: np.ndarray, times: np.ndarray) -> tuple[float, int]:
+    """Highest similarity of an item to a run of as many shingles of ``own``, and where that run begins.
+
+    Runs begin at ``last`` or before, and are shorter where ``own`` ends. The item
+    has the sorted ``values``, each so many ``times``.
+    """
+    size = int(times.sum())
+    kind = np.minimum(np.searchsorted(values, own), len(values) - 1)
+    at = np.flatnonzero(values[kind] == own)
+    at = at[np.argsort(kind[at], kind="stable")]
+    kind = kind[at]
+    # A shingle counts in the runs that hold it but not yet all the item's occurrences of it.
+    before = np.arange(len(at)) - times[kind]
+    full, before = before >= 0, np.maximum(before, 0)
+    full &= kind[before] == kind
+    first = np.maximum(np.where(full, at[before], -1), at - size) + 1
+    ends = len(own) + 1
+    common = np.cumsum(np.bincount(first, minlength=ends) - np.bincount(at + 1, minlength=ends))[: last + 1]
+    share = common / (size + np.minimum(size, len(own) - np.arange(last + 1)) - common)
+    best = int(share.argmax())
+    return float(share[best]), best
+
+
 class BenchmarkIndex:
-    """The shelves of a set of items, and each item's shingles."""
+    """The listed windows of a set of items, and each item's shingles."""
 
     def __init__(self, ids: list[int], texts: list[str | None]):
         words = words_of([t or "" for t in texts])
-        labels, bounds = label_repeats(*shingles(words.hash, words.bounds, SHINGLE_WORDS))
         self.ids = np.array(ids, np.int64)
-        self.size = np.diff(words.bounds)
-        self.labels = [np.sort(labels[a:b]) for a, b in zip(bounds, bounds[1:])]
-        self.shelves: dict[int, Shelf] = {}
-        for i in np.flatnonzero(self.size >= SHINGLE_WORDS):
-            own = words.hash[words.bounds[i] : words.bounds[i + 1]]
-            width = window_pairs(len(own))
-            shelf = self.shelves.setdefault(width, Shelf())
-            prints = window_prints(own, {width})[width]
-            # Both ends of an item are listed, so a change near one end leaves the other.
-            for shift in {0, len(prints) - 1}:
-                shelf.prints.append(int(prints[shift]))
-                shelf.item.append(int(i))
-                shelf.shift.append(shift)
-        for shelf in self.shelves.values():
-            shelf.close()
+        self.size = np.maximum(np.diff(words.bounds) - SHINGLE_WORDS + 1, 0)
+        labels, bounds = shingles(words.hash, words.bounds, SHINGLE_WORDS)
+        self.counts = [np.unique(labels[a:b], return_counts=True) for a, b in zip(bounds, bounds[1:])]
+        codes, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for i in np.flatnonzero(self.size):
+            prints = window_prints(words.hash[words.bounds[i] : words.bounds[i + 1]])
+            codes.append(np.unique(prints[[*range(0, len(prints), STEP), -1]]))
+            owner.append(np.full(len(codes[-1]), i))
+        self.shelf, self.owner = Shelf(np.concatenate(codes)), np.concatenate(owner)
 
     def search(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
-        """Best similarity and first word of every text and item that have a similar window."""
+        """Best similarity and first word of every text and item that are similar."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        if not self.shelves or len(words.hash) < 2:
+        if not len(self.owner) or len(words.hash) < SHINGLE_WORDS:
             return best
-        doc = words.doc()
-        prints = window_prints(words.hash, set(self.shelves))
-        for width, shelf in self.shelves.items():
-            window, entry = shelf.search(prints[width])
-            inside = doc[window] == doc[window + width]
-            window, entry = window[inside], entry[inside]
-            if not len(window):
-                continue
-            item = np.array(shelf.item)[entry]
-            text = doc[window]
-            low = np.maximum(window - np.array(shelf.shift)[entry], words.bounds[text])
-            high = np.minimum(low + self.size[item], words.bounds[text + 1])
-            bounds = np.concatenate(([0], np.cumsum(high - low)))
-            place = np.arange(bounds[-1]) + np.repeat(low - bounds[:-1], high - low)
-            labels, ends = label_repeats(*shingles(words.hash[place], bounds, SHINGLE_WORDS))
-            for k, (t, i, first) in enumerate(zip(text.tolist(), item.tolist(), (low - words.bounds[text]).tolist())):
-                own = labels[ends[k] : ends[k + 1]]
-                common = len(np.intersect1d(own, self.labels[i], assume_unique=True))
-                share = common / (len(own) + len(self.labels[i]) - common)
-                if share >= SIMILARITY and share > best.get((t, i), (0.0, 0))[0]:
-                    best[t, i] = share, first
+        window, entry = self.shelf.search(window_prints(words.hash))
+        text = np.searchsorted(words.bounds, window, side="right") - 1
+        inside = window + SHINGLE_WORDS <= words.bounds[text + 1]
+        window, text, item = window[inside], text[inside], self.owner[entry[inside]]
+        order = np.lexsort((window, item, text))
+        window, text, item = window[order], text[order], item[order]
+        # Windows too far apart for one passage are looked at apart.
+        apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(window) >= self.size[item[1:]])
+        groups = np.split(np.arange(len(window)), np.flatnonzero(apart) + 1) if len(window) else []
+        for group in groups:
+            t, i = int(text[group[0]]), int(item[group[0]])
+            begin, last = int(words.bounds[t]), int(window[group[-1]])
+            low = max(int(window[group[0]]) - int(self.size[i]) + 1, begin)
+            own = words.hash[low : min(last + int(self.size[i]) + SHINGLE_WORDS - 1, int(words.bounds[t + 1]))]
+            share, first = best_place(shingles(own, np.array([0, len(own)]), SHINGLE_WORDS)[0], last - low, *self.counts[i])
+            if share >= SIMILARITY and share > best.get((t, i), (0.0, 0))[0]:
+                best[t, i] = share, low + first - begin
         return best
 
 

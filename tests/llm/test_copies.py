@@ -86,6 +86,33 @@ def test_benchmark_items_are_found_anywhere(spark):
     assert find_items(df, bench.limit(0)).count() == 0 and find_items(df.limit(0), bench).count() == 0
 
 
+def test_edited_benchmark_items_equal_brute_force(spark):
+    rng = random.Random(9)
+    items = [words(rng, n) for n in [9, 14, 25, 34, 50, 51, 66, 100, 130, 200] for _ in range(3)]
+    items.append(items[4][:6] * 8)  # repeats itself
+    docs = []
+    for item in items * 6:
+        own, edits = list(item), rng.randint(1, 1 + len(item) // 50)
+        for _ in range(edits):
+            at, run = rng.randrange(len(own)), rng.choice([0, 1, 1, 2, 6])
+            own[at : at + run] = words(rng, rng.choice([run, run, 1]))
+        if rng.random() < 0.2:
+            own = own[: -rng.randint(1, 1 + len(own) // 6)]
+        docs.append(words(rng, rng.randint(0, 40)) + own + words(rng, rng.choice([0, 3, 60])))
+    expected = {}
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            if len(set(doc) & set(item)) > len(set(item)) / 2:
+                whole = shingle_counts(" ".join(item))
+                share = max(alike(whole, shingle_counts(" ".join(doc[at : at + len(item)]))) for at in range(len(doc)))
+                if share >= 0.8:
+                    expected[d, i] = share
+    df = spark.createDataFrame([(d, " ".join(w)) for d, w in enumerate(docs)], "doc_id int, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in find_items(df, bench).collect()}
+    assert len(expected) > 50 and found == expected
+
+
 def test_fingerprints_add_up(spark):
     rng = random.Random(8)
     parts = [" ".join(words(rng, 7)) for _ in range(40)]
