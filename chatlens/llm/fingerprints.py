@@ -7,9 +7,11 @@ fingerprint, and a paragraph is inserted or deleted by adding or subtracting
 its vector, without the rest of the text.
 
 A vector has a one (the paragraphs' count), two 62-bit hashes that make unequal
-documents differ, and ``LANES`` entries of which a paragraph fills only one.
+documents differ, and sets of lanes. A paragraph fills only one lane of a set.
 Two documents then differ in just the lanes that their differing paragraphs
-fall in, and the number of such lanes tells how many paragraphs differ.
+fall in, and the number of such lanes tells how many paragraphs differ. The
+first set takes every paragraph, the next one in eight, and so on, so that
+however long the documents are, some set has lanes left that do not differ.
 """
 
 from __future__ import annotations
@@ -19,9 +21,18 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lanes in rows of ``SIDE``. About six times as many differing paragraphs can be told.
+# Lanes of a set, in rows of ``SIDE``. A set tells about twice as many differing paragraphs.
 SIDE, ROWS = 16, 8
-LANES = SIDE * ROWS
+WIDTH = SIDE * ROWS
+
+# Sets, each of which takes one in ``THIN`` paragraphs of the one before. The last
+# is not full even for the longest strings that Spark can hold.
+SETS, THIN_BITS = 8, 3
+THIN = 1 << THIN_BITS
+LANES = SETS * (1 + WIDTH)  # every set begins with the count of its paragraphs
+
+# Equal lanes from which a set is not full. With fewer, the next set tells more.
+LEAST_EQUAL = 8
 LANE_BITS, HASH_BITS = 32, 62
 SUMS = 3  # entries before the lanes
 
@@ -54,19 +65,30 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as an array of ``SUMS + LANES`` numbers.
 
     The lanes are filled in two steps, by row and then within each row, so each
-    paragraph is looked at about ``SIDE + ROWS`` times rather than ``LANES``.
+    paragraph is looked at about ``SIDE + ROWS`` times rather than ``WIDTH``.
     """
 
     def of_parts(parts: Column) -> Column:
         second = F.transform(parts, lambda p: _low(F.xxhash64(p, F.lit(1)), HASH_BITS))
         return _let(
             F.transform(parts, lambda p: _low(F.xxhash64(p), HASH_BITS)),
-            lambda first: F.concat(F.array(F.size(parts).cast("bigint"), _total(first, HASH_BITS), _total(second, HASH_BITS)), F.flatten(_lanes(first))),
+            lambda first: F.concat(F.array(F.size(parts).cast("bigint"), _total(first, HASH_BITS), _total(second, HASH_BITS)), _sets(first)),
         )
 
     return _let(paragraphs(text), of_parts)
 
 
+def _sets(hashes: Column, number: int = 0) -> Column:
+    """The sets from ``number`` on, of which the first takes all ``hashes``."""
+    found = [F.array(F.size(hashes).cast("bigint")), F.flatten(_lanes(hashes))]
+    if number + 1 < SETS:
+        # The bits above those that choose the lane, and below those that are summed.
+        fewer = F.filter(hashes, lambda h: F.shiftright(h, 7 + THIN_BITS * number) % THIN == 0)
+        found.append(_let(fewer, lambda rest: _sets(rest, number + 1)))
+    empty = F.array_repeat(F.lit(0).cast("bigint"), (SETS - number) * (1 + WIDTH))
+    return F.when(F.size(hashes) == 0, empty).otherwise(F.concat(*found))
+
+
 def _lanes(hashes: Column) -> Column:
     """Sums of the hashes in every lane, as ``ROWS`` arrays of ``SIDE``."""
     by_row = F.transform(F.sequence(F.lit(0), F.lit(ROWS - 1)), lambda r: F.filter(hashes, lambda h: h % ROWS == r))
@@ -102,15 +124,21 @@ def likeness(a: Column, b: Column) -> Column:
     """Estimated share of paragraphs that two fingerprints have in common, from 0 to 1.
 
     1 for equal fingerprints, two empty ones included. Lanes fill up at random,
-    so of ``d`` differing paragraphs about ``LANES * (1 - exp(-d / LANES))``
-    lanes show a difference. When all do, the documents count as unlike.
+    so of ``d`` differing paragraphs about ``WIDTH * (1 - exp(-d / WIDTH))``
+    lanes of a set show a difference. The first set that is not full tells the share.
     """
-    same = F.size(F.filter(F.zip_with(F.slice(a, SUMS + 1, LANES), F.slice(b, SUMS + 1, LANES), lambda x, y: x == y), lambda e: e))
-    differing = -LANES * F.log(F.greatest(same, F.lit(0.5)) / LANES)
-    share = 1 - differing / F.greatest(a[0] + b[0], F.lit(1))
-    return F.when(a == b, 1.0).when(same == 0, 0.0).otherwise(F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0)))
+
+    def told_by(number: int) -> Column:
+        count = SUMS + number * (1 + WIDTH)
+        lanes = [F.slice(x, count + 2, WIDTH) for x in (a, b)]
+        same = F.size(F.filter(F.zip_with(*lanes, lambda x, y: x == y), lambda e: e))
+        both = F.greatest(a[count] + b[count], F.lit(1))
+        return _let(same, lambda n: F.when(n >= LEAST_EQUAL, 1 + WIDTH * F.log(n / WIDTH) / both))
+
+    share = F.coalesce(*[told_by(number) for number in range(SETS)], F.lit(0.0))
+    return F.when(a == b, 1.0).otherwise(F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0)))
 
 
 def as_text(values: Column) -> Column:
-    """A fingerprint in hexadecimal, eight digits for each lane after the three sums."""
+    """A fingerprint in hexadecimal, eight digits for each entry after the three sums."""
     return F.array_join(F.transform(values, lambda v, i: F.lpad(F.hex(v), F.when(i < SUMS, 16).otherwise(8), F.lit("0"))), "")

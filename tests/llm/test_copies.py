@@ -124,3 +124,15 @@ def test_fingerprints_add_up(spark):
     full, empty = checks.collect()
     assert full[:4] == (True, True, True, 1.0) and empty[:6] == (True, True, True, 1.0, 1.0, 1.0)
     assert abs(full[4] - 60 / 70) < 0.05 and full[5] < 0.2 and full[6] == empty[6] == 16 * 3 + 8 * P.LANES
+
+
+def test_likeness_of_long_texts(spark):
+    rng = random.Random(10)
+    rows = []
+    for n in (300, 1000, 3300, 30_000):
+        parts = [f"part {rng.random()}" for _ in range(n)]
+        other = [f"part {rng.random()}" for _ in range(n)]
+        rows.append(tuple("\n".join(p) for p in (parts, parts[: n * 3 // 4] + other[n * 3 // 4 :], other)))
+    df = spark.createDataFrame(rows, "whole string, edited string, other string").select(*[P.fingerprint(F.col(c)).alias(c) for c in ("whole", "edited", "other")])
+    for near, far in df.select(P.likeness(F.col("whole"), F.col("edited")), P.likeness(F.col("whole"), F.col("other"))).collect():
+        assert abs(near - 0.75) < 0.12 and far < 0.3
