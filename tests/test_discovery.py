@@ -39,6 +39,13 @@ def test_new_words_are_found_until_none_is_left(spark, scratch_dir):
     assert found == {"今天": 4, "食堂": 4}
 
 
+def test_new_words_may_have_any_length(spark, scratch_dir):
+    long, longer = "氢氦锂铍硼", "".join(chr(0x5100 + i) for i in range(19))
+    texts = [f"{a}{long}{b}" for a, b in zip("甲乙丙丁", "戊己庚辛")] + [f"{a}{longer}{b}" for a, b in zip("子丑寅", "卯辰巳")]
+    found = {r["word"]: r["occurrences"] for r in discovery.new_word_discovery(spark, write_log(spark, scratch_dir, texts)).collect()}
+    assert found == {long: 4, longer: 3}
+
+
 def test_topics_share_out_every_token(spark, scratch_dir):
     texts = ["天气 晴 风 雨", "天气 雨 云", "考试 书 题 分", "考试 题 书", "的", "的"] * 5
     folder = write_log(spark, scratch_dir, texts)
