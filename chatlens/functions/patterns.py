@@ -8,11 +8,12 @@ and ``(?s)`` lets ``.`` match any character, line separators included.
 # Prefix of every INFO record: bracketed date and time, then the level.
 PREFIX = r"^(\[\S+ \S+\]) \[INFO\]: "
 
-# System events the cleaning drops: file upload, member joins, member leaves.
-UPLOAD = r"(?sU)" + PREFIX + r"群 (\S+) 内 (.+) 上传了文件: (.*)"
-JOIN = r"(?sU)" + PREFIX + r"新成员 (\S+) 进入了群 (.*)"
-LEAVE = r"(?sU)" + PREFIX + r"成员 (\S+) 离开了群 (.*)"
-SYSTEM = r"(?sU)" + PREFIX + r"(?:群 \S+ 内 .+ 上传了文件: |新成员 \S+ 进入了群 |成员 \S+ 离开了群 )"
+# System events the cleaning drops: file upload, member joins, member leaves. A
+# line that ends where the name should follow is none.
+UPLOAD = r"(?sU)" + PREFIX + r"群 (\S+) 内 (.+) 上传了文件: (.+)"
+JOIN = r"(?sU)" + PREFIX + r"新成员 (\S+) 进入了群 (.+)"
+LEAVE = r"(?sU)" + PREFIX + r"成员 (\S+) 离开了群 (.+)"
+SYSTEM = r"(?sU)" + PREFIX + r"(?:群 \S+ 内 .+ 上传了文件: |新成员 \S+ 进入了群 |成员 \S+ 离开了群 )."
 
 # Message headers: sent by the bot (sender 'self') and received (greedy sender).
 SENT = r"(?sU)" + PREFIX + r"发送群 (\S+) 的消息: (.+)"
@@ -21,6 +22,9 @@ RECEIVED = r"(?sU)" + PREFIX + r"收到群 (\S+) 内 (.+) 的消息: (.+)"
 # A header line of either kind, as a prefix test.
 HEADER_START = r"(?sU)^\[\S+ \S+\] \[INFO\]: (?:发送群 |收到群 )"
 
+# The opening of a record of any level: bracketed date and time, and the level.
+ENTRY = r"(?U)^(\[\S+ \S+\]) \[([A-Z]+)\]: "
+
 # Any line opening with a bracketed prefix and then a bracketed level other than INFO.
 OTHER_LEVEL = r"(?s)^\[[^\]]*\] \[(?!INFO\])[^\]]+\]"
 

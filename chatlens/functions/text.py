@@ -6,6 +6,8 @@ code generation.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -93,3 +95,11 @@ def log_time_utc(log_time: Column | str) -> Column:
 def trim_space(text: Column | str) -> Column:
     """Trim leading and trailing white space, Unicode spaces included; inner spaces stay."""
     return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
+def keyed_hash(value: Column | str, key: str) -> Column:
+    """HMAC-SHA-256 of a text under ``key``, as lowercase hex; null for null."""
+    secret = key.encode()
+    secret = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in secret)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(_col(value), "UTF-8")), 256))), 256)

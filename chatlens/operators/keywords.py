@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import strip_faces
@@ -25,6 +25,16 @@ def watched(messages: DataFrame, groups: DataFrame, label: str = "group_label")
     return messages.join(labels, "chat_group", "left_semi")
 
 
+def text_key(text: Column | str) -> dict[str, Column]:
+    """The compact 128-bit key of a text, as two columns."""
+    return {"_h1": F.xxhash64(F.lit(1), text), "_h2": F.xxhash64(F.lit(2), text)}
+
+
+def keyed_texts(messages: DataFrame, text: str = "message") -> DataFrame:
+    """Messages with the key under which :func:`distinct_texts` lists their text."""
+    return messages.withColumns(text_key(strip_faces(text)))
+
+
 def distinct_texts(
     messages: DataFrame, by: Sequence[str] = (), keep_faces: bool = False, text: str = "message"
 ) -> DataFrame:
@@ -43,8 +53,7 @@ def distinct_texts(
         .select(*by, body.alias("_text"))
         .groupBy(*by, "_text")
         .agg(F.count(F.lit(1)).alias("_mult"))
-        .withColumn("_h1", F.xxhash64(F.lit(1), "_text"))
-        .withColumn("_h2", F.xxhash64(F.lit(2), "_text"))
+        .withColumns(text_key("_text"))
     )
     parts = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return counted.repartition(parts, *by, "_h1", "_h2")
@@ -93,9 +102,13 @@ def top_words(freq: DataFrame, n: int = 100) -> DataFrame:
     The limit runs as a distributed top-k, so only ``n`` rows per partition
     reach the final ranking.
     """
-    top = freq.orderBy(F.col("frequency").desc(), F.col("word")).limit(n)
-    rank = F.row_number().over(Window.orderBy(F.col("frequency").desc(), F.col("word")))
-    return top.select(rank.cast("bigint").alias("rank"), "word", "frequency")
+    order = [F.col("frequency").desc(), F.col("word")]
+    return numbered(freq.orderBy(*order).limit(n), order).select("rank", "word", "frequency")
+
+
+def numbered(top: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Adds ``rank`` to the few rows of a limited result."""
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
 def ranked(freq: DataFrame, by: Sequence[str], n: int) -> DataFrame:

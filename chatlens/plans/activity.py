@@ -343,7 +343,7 @@ SYSTEM_EVENT_COUNTS_SQL = (
     CASE WHEN regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: 群 S+ 内 .+ 上传了文件: ') THEN 'upload'
          WHEN regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: 新成员 S+ 进入了群 ') THEN 'join'
          ELSE 'leave' END AS kind
-  FROM dedup WHERE regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: (群 S+ 内 .+ 上传了文件: |新成员 S+ 进入了群 |成员 S+ 离开了群 )')
+  FROM dedup WHERE regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: (群 S+ 内 .+ 上传了文件: |新成员 S+ 进入了群 |成员 S+ 离开了群 ).')
 ), ev AS (
   SELECT log_date, kind,
     CASE kind WHEN 'upload' THEN regexp_extract(line, '(?s)^\[S+ S+\] \[INFO\]: 群 (S+) 内 (.+) 上传了文件: ', 1)

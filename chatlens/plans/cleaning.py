@@ -89,7 +89,7 @@ dedup AS (
 ),
 kept AS (
   SELECT * FROM dedup
-  WHERE NOT regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: (群 S+ 内 .+ 上传了文件: |新成员 S+ 进入了群 |成员 S+ 离开了群 )')
+  WHERE NOT regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: (群 S+ 内 .+ 上传了文件: |新成员 S+ 进入了群 |成员 S+ 离开了群 ).')
 ),
 parsed AS (
   SELECT log_file, line_no, log_date, instance,

@@ -45,7 +45,7 @@ def message_copies(recs: DataFrame) -> DataFrame:
 def fold_messages(copies: DataFrame) -> DataFrame:
     """One row per ``(chat_group, msg_id)``: the copy of the smallest file, and the number of files."""
     out = copies.groupBy("chat_group", "msg_id").agg(
-        F.min_by(F.struct("log_time", "sender", "message", "log_file", "line_no"), "log_file").alias("_c"),
+        F.min_by(F.struct("log_time", "sender", "message", "log_file", "line_no"), F.struct("log_file", "line_no")).alias("_c"),
         F.count_distinct("log_file").alias("copies"),
     )
     return out.select(
@@ -60,6 +60,11 @@ def fold_messages(copies: DataFrame) -> DataFrame:
     )
 
 
+def merged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`merge_messages`, without a store."""
+    return fold_messages(message_copies(records(spark, data_dir)))
+
+
 def merge_message_store(spark: SparkSession, root: str, copies: DataFrame) -> DataFrame:
     """Upsert message copies into the store at ``root`` and return the folded messages.
 
@@ -116,7 +121,7 @@ MEMBER_REGISTRY_UPSERT_SQL = (
     CASE WHEN regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: 群 S+ 内 .+ 上传了文件: ') THEN 'upload'
          WHEN regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: 新成员 S+ 进入了群 ') THEN 'join'
          ELSE 'leave' END AS kind
-  FROM dedup WHERE regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: (群 S+ 内 .+ 上传了文件: |新成员 S+ 进入了群 |成员 S+ 离开了群 )')
+  FROM dedup WHERE regexp_matches(line, '(?s)^\[S+ S+\] \[INFO\]: (群 S+ 内 .+ 上传了文件: |新成员 S+ 进入了群 |成员 S+ 离开了群 ).')
 ), ev AS (
   SELECT kind, regexp_extract(line, '^(\[S+ S+\])', 1) AS log_time,
     CASE kind WHEN 'upload' THEN regexp_extract(line, '(?s)^\[S+ S+\] \[INFO\]: 群 (S+) 内 (.+) 上传了文件: ', 1)

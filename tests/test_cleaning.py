@@ -192,3 +192,11 @@ def test_number_lines_is_consecutive(spark, sf001):
 def test_number_lines_with_small_blocks_matches_reference(spark, odd, block):
     lines = L.drop_system_events(L.dedupe_deliveries(tables.read_log_lines(spark, odd)))
     helpers.assert_same(L.number_lines(lines, block_lines=block), helpers.duck(odd), cleaning.NUMBER_LINES_SQL)
+
+
+def test_a_system_line_without_a_name_is_a_continuation(spark):
+    # Invented lines: an upload that names its file, and one cut off before the name.
+    head = "[2024-01-01 09:00:00] [INFO]: "
+    lines = [head + "收到群 甲(1) 内 乙(2) 的消息: 早 (1)", head + "群 甲(1) 内 乙(2) 上传了文件: a.pdf", head + "群 甲(1) 内 乙(2) 上传了文件: "]
+    got = L.stitched_records(log_frame(spark, {"logs/a/2024-01-01.log": lines})).collect()
+    assert [r["message"] for r in got] == ["早 (1)" + lines[2]]
