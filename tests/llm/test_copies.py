@@ -5,7 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from chatlens.llm import fingerprints as P
-from chatlens.llm.decontamination import find_items
+from chatlens.llm.batches import words_of
+from chatlens.llm.decontamination import RADIUS, BenchmarkIndex, find_items
 from chatlens.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
 
 
@@ -112,6 +113,14 @@ def test_edited_benchmark_items_equal_brute_force(spark):
     found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in find_items(df, bench).collect()}
     assert len(expected) > 50 and found == expected
 
+    # Item-sized windows alone find nearly all of them, thanks to their radius.
+    texts = words_of([" ".join(w) for w in docs])
+    shares = []
+    for radius in (0, RADIUS):
+        index = BenchmarkIndex(list(range(len(items))), [" ".join(w) for w in items], radius)
+        shares.append(len(index.search(texts, index.windows)) / len(expected))
+    assert shares[1] >= 0.9 and shares[0] < shares[1] - 0.1, shares
+
 
 def test_fingerprints_add_up(spark):
     rng = random.Random(8)
