@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from chatlens.llm import byte_bpe, decontamination, near_duplicates, quality, toxicity
 from chatlens.llm.training import labelled_texts
-from chatlens.plans.common import materialize
 from chatlens.session import output_dir
 
 
@@ -44,9 +43,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    found = decontamination.find_items(docs, _read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    found = materialize(found, output_dir(spark, "contaminated"))
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return decontamination.without_items(docs, _read(spark, sf_dir, "benchmark"))
 
 
 def training_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
