@@ -10,6 +10,7 @@ the rest.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,14 +28,12 @@ from chatlens.session import output_dir
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 
-# Sizes of the model's two tables, most frequent entries first.
-MAX_WORDS = 150_000
-MAX_GRAMS = 60_000
-
 # Unseen words whose scores a worker remembers.
 REMEMBERED = 100_000
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Runs of letters. The pattern's own class also takes numbers that are no digits, such as fractions.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
 
 
 def grams_of(word: str, size: int) -> list[str]:
@@ -45,11 +44,11 @@ def grams_of(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequency of words and n-grams: one row for each, one column for each language."""
+    """Log frequency of words and n-grams: one row for each, words first, and one column for each language."""
 
     languages: list[str]
-    words: dict[str, int]
-    grams: dict[str, int]
+    words: pa.Array
+    grams: pa.Array
     scores: np.ndarray
 
 
@@ -57,8 +56,9 @@ class WordScores(dict):
     """Row of every word in ``table``; scores unseen words when they first come up."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__(model.words)
-        self.model, self.known = model, len(model.words)
+        super().__init__(zip(model.words.to_pylist(), range(len(model.words))))
+        self.scores = model.scores
+        self.grams = dict(zip(model.grams.to_pylist(), range(len(model.words), len(model.scores))))
         self.table = np.concatenate([model.scores, np.zeros((REMEMBERED, len(model.languages)), np.float32)])
         self.next = len(model.scores)
         self.unseen: list[str] = []
@@ -67,9 +67,9 @@ class WordScores(dict):
         row = self.next
         self.table[row] = 0
         for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            found = [r for g in grams_of(word, size) if (r := self.model.grams.get(g)) is not None]
+            found = [r for g in grams_of(word, size) if (r := self.grams.get(g)) is not None]
             if found:
-                self.table[row] = self.model.scores[found].mean(0)
+                self.table[row] = self.scores[found].mean(0)
                 break
         self[word] = row
         self.unseen.append(word)
@@ -82,7 +82,7 @@ class WordScores(dict):
             return
         for word in self.unseen:
             del self[word]
-        self.unseen, self.next = [], len(self.model.scores)
+        self.unseen, self.next = [], len(self.scores)
         if self.next + wanted > len(self.table):
             self.table = np.concatenate([self.table, np.zeros((wanted, self.table.shape[1]), np.float32)])
 
@@ -118,8 +118,8 @@ def count_terms(labelled: DataFrame) -> DataFrame:
 def fit_languages(labelled: DataFrame, key: str = "doc_id", max_sample: int = MAX_SAMPLE) -> LanguageModel:
     """A model from rows with ``key``, ``text`` and ``lang``; rows with a null in either are skipped.
 
-    At most about ``max_sample`` texts are used, and the tables keep the terms
-    that are most frequent within any language.
+    At most about ``max_sample`` texts are used, which bounds the model: it keeps
+    every word and n-gram of theirs.
     """
     spark = labelled.sparkSession
     usable = labelled.where("lang is not null and text is not null")
@@ -127,19 +127,19 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", max_sample: int = MA
     total = {(r["lang"], r["size"]): r["n"] for r in terms.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
     languages = sorted({lang for lang, _ in total})
     if not languages:
-        return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
-    share = F.col("n") / F.col("total")
-    totals = spark.createDataFrame([(a, b, n) for (a, b), n in total.items()], "lang string, size int, total bigint")
-    rated = terms.join(F.broadcast(totals), ["lang", "size"]).groupBy("size", "term").agg(
-        F.max(share).alias("share"), F.map_from_entries(F.collect_list(F.struct("lang", share))).alias("by_lang")
-    )
-    tables, rows = ({}, {}), []
-    for table, which, most in ((tables[0], "size = 0", MAX_WORDS), (tables[1], "size > 0", MAX_GRAMS)):
-        for r in rated.where(which).orderBy(F.desc("share"), "size", "term").limit(most).collect():
-            table[r["term"]] = len(rows)
-            # A term that a language never used counts as half of one use.
-            rows.append([np.log(r["by_lang"].get(lang) or 0.5 / total[lang, r["size"]]) for lang in languages])
-    return LanguageModel(languages, *tables, np.array(rows, np.float32).reshape(len(rows), len(languages)))
+        nothing = pa.array([], pa.string())
+        return LanguageModel([], nothing, nothing, np.zeros((0, 0), np.float32))
+    uses = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
+    # A term that a language never used counts as half of one use.
+    rated = terms.groupBy("size", "term").agg(uses.alias("uses"))
+    sizes = {lang: F.element_at(F.create_map(*[F.lit(v) for (a, size), n in total.items() if a == lang for v in (size, float(n))]), F.col("size")) for lang in languages}
+    columns = [
+        F.log(F.coalesce(F.col("uses").getItem(lang), F.lit(0.5)) / F.coalesce(sizes[lang], F.lit(1.0))).cast("float").alias(f"_{i}")
+        for i, lang in enumerate(languages)
+    ]
+    tables = [rated.where(which).orderBy("term").select("term", *columns).toArrow() for which in ("size = 0", "size > 0")]
+    scores = [np.stack([t.column(i + 1).to_numpy() for i in range(len(languages))], axis=1) for t in tables]
+    return LanguageModel(languages, *[t.column(0).combine_chunks() for t in tables], np.concatenate(scores))
 
 
 def identify(df: DataFrame, model: LanguageModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.batches import chunks, label_repeats, map_texts, mix, shingles, words_of
 from chatlens.llm.components import connected_components
+from chatlens.operators.joins import small_side
 from chatlens.plans.common import materialize
 from chatlens.session import output_dir
 
@@ -252,11 +253,22 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without near duplicates: of every class the row with the smallest key stays.
+    """``docs`` without near duplicates: of every class the row with the smallest key, a whole number, stays.
 
-    Repeated rows with that key are reduced to one.
+    Rows are judged by their texts, also where a key is null or stands for
+    several texts; such rows come after those with a key of their own. Of
+    repeated rows with one key and text a single one is kept.
     """
-    first = near_duplicate_classes(docs, key, text_col).where(F.col(key).eqNullSafe(F.col("class_id"))).groupBy(key).agg(F.count("*").alias("times"))
-    first = materialize(first, output_dir(docs.sparkSession, "kept"))
-    once = docs.join(first.where("times = 1"), key, "left_semi").select(*docs.columns)
-    return once.union(docs.join(first.where("times > 1"), key, "left_semi").select(*docs.columns).dropDuplicates([key]))
+    folder = output_dir(docs.sparkSession, "kept")
+    text = F.col(text_col)
+    by_key = docs.groupBy(F.col(key).alias("key")).agg(F.count_distinct(F.coalesce(F.md5(text), F.lit(""))).alias("texts"))
+    unclear = materialize(by_key.where("key is null or texts > 1").select(F.col("key").alias("unclear")), f"{folder}/unclear")
+    rows = docs.select(F.struct("*").alias("whole"), F.col(key).cast("bigint").alias("key"), text.alias("text"))
+    rows = rows.join(small_side(unclear.withColumn("own", F.lit(False))), F.col("key").eqNullSafe(F.col("unclear")), "left")
+    # Ids from the text lie in the upper half of the positive numbers.
+    of_text = F.shiftrightunsigned(F.xxhash64("key", "text"), 2) + F.lit(1 << 62)
+    rows = rows.select("whole", F.when(F.col("own").isNull(), F.col("key")).otherwise(of_text).alias("id"), "text")
+    first = near_duplicate_classes(rows.select("id", "text"), "id").where("id = class_id").groupBy("id").agg(F.count("*").alias("times"))
+    first = materialize(first, f"{folder}/first")
+    once = rows.join(first.where("times = 1"), "id", "left_semi").select("whole.*")
+    return once.union(rows.join(first.where("times > 1"), "id", "left_semi").dropDuplicates(["id"]).select("whole.*"))

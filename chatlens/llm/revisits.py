@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A url's captures are put in order within blocks of this many seconds, so that
 # one url that is captured all the time does not fall to a single task.
-BLOCK_SECONDS = 6 * 3600
+BLOCK_SECONDS = 600
 
 # Fields that describe the stored body or the connection. A 304 response does not
 # change them (RFC 9111, sections 3.1 and 3.2).
@@ -34,10 +34,11 @@ FIXED_FIELDS = [
 
 
 def canonical_url(url: Column) -> Column:
-    """One spelling for a url's captures: no scheme, lower-case host, no default port, fragment or final slash."""
+    """One spelling for a url's captures: no scheme, lower-case host, no default port, fragment or slash at the end of the path."""
     bare = F.regexp_replace(F.regexp_replace(url, r"(?s)#.*$", ""), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r":(80|443)$", "")
-    return F.concat(host, F.regexp_replace(F.regexp_extract(bare, r"(?s)^[^/?]*(.*)$", 1), r"/$", ""))
+    path = F.regexp_replace(F.regexp_extract(bare, r"(?s)^[^/?]*([^?]*)", 1), r"/\z", "")
+    return F.concat(host, path, F.regexp_extract(bare, r"(?s)^[^?]*(.*)", 1))
 
 
 def field_names_lowered(headers: Column) -> Column:

@@ -63,6 +63,11 @@ def test_one_of_each_class_stays(spark):
     df = spark.createDataFrame(rows, "doc_id int, text string, class_id int")
     assert sorted(map(tuple, keep_one_of_each(df).collect())) == [(2, text, 2), (5, "other", 3), (6, None, 4)]
     assert keep_one_of_each(df.limit(0)).count() == 0
+    # Made-up rows whose id is missing or stands for several texts.
+    other = " ".join(words(random.Random(5), 60))
+    rows = [(None, "a b c", 1), (None, "d e f", 2), (7, "g h i", 3), (7, "j k l", 4), (7, "j k l", 5), (None, text, 6), (7, other, 7), (9, text, 8), (None, other, 9)]
+    kept = {r["class_id"] for r in keep_one_of_each(spark.createDataFrame(rows, "doc_id int, text string, class_id int")).collect()}
+    assert {1, 2, 3, 8} <= kept and len(kept & {4, 5}) == len(kept & {7, 9}) == 1 and len(kept) == 6
 
 
 def test_benchmark_items_are_found_anywhere(spark):

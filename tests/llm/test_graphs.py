@@ -104,3 +104,5 @@ def test_captures_of_one_page_share_a_url(spark):
     urls = ["http://A.org/x/", "https://a.org:443/x#y", "a.org/x"]
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     assert df.select(canonical_url(df.url)).distinct().count() == 1
+    other = spark.createDataFrame([("http://h/go?to=/",), ("http://h/go?to=",), ("http://h/go/?to=",)], "url string")
+    assert [r[0] for r in other.select(canonical_url(other.url)).collect()] == ["h/go?to=/", "h/go?to=", "h/go?to="]
