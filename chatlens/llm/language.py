@@ -10,7 +10,6 @@ the rest.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,9 +30,16 @@ LONGEST_GRAM = 4
 # Unseen words whose scores a worker remembers.
 REMEMBERED = 100_000
 
-# Runs of letters. The pattern's own class also takes numbers that are no digits, such as fractions.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def words_of(text: str | None) -> list[str]:
+    """Lower-case runs of letters."""
+    found = LETTERS.findall((text or "").lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # The pattern also takes numbers that are no digits, such as fractions.
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def grams_of(word: str, size: int) -> list[str]:
@@ -96,7 +102,7 @@ def count_terms(labelled: DataFrame) -> DataFrame:
             for low, high in chunks(texts):
                 counts: dict[str, Counter] = {}
                 for text, lang in zip(texts[low:high], langs[low:high]):
-                    counts.setdefault(lang, Counter()).update(LETTERS.findall((text or "").lower()))
+                    counts.setdefault(lang, Counter()).update(words_of(text))
                 rows: Counter = Counter()
                 for lang, words in counts.items():
                     for word, n in words.items():
@@ -156,7 +162,7 @@ def identify(df: DataFrame, model: LanguageModel, text_col: str = "text", keep:
         own = shared.value
         if not hasattr(own, "lookup"):
             own.lookup = WordScores(own)  # stays with the worker, as the broadcast value does
-        words = [LETTERS.findall((t or "").lower()) for t in texts]
+        words = [words_of(t) for t in texts]
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         if own.languages:
             for i, found in enumerate(words):
