@@ -13,7 +13,8 @@ Only committed runs are read, so a run that stops half-way is ignored and
 simply redone. Every folder is written once and never changed: a file's
 current rows are those of the latest committed run that touched it. A run
 rewrites only the files that received new lines; a file delivered again
-adds no new line and so touches nothing.
+adds no new line and so touches nothing. Earlier versions of a file stay until
+:func:`compact` copies the current state to a new root.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ from pyspark.sql import types as T
 
 from chatlens.operators import logs as L
 from chatlens.operators.joins import small_side
-from chatlens.operators.store import _exists
 from chatlens.plans.common import run_folder
 from chatlens.sources import tables
+from chatlens.sources.paths import exists
 
 RUNS_SCHEMA = T.StructType(
     [
@@ -51,7 +52,7 @@ Derived = Callable[[DataFrame], DataFrame]
 def committed_runs(spark: SparkSession, root: str) -> list[tuple[int, str, object, int | None]]:
     """Finished runs in order: ``(run, folder, upto, batch_id)`` (a few rows per run, never data)."""
     path = f"{root}/_runs"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return []
     rows = spark.read.schema(RUNS_SCHEMA).json(path).orderBy("run").collect()
     return [(r.run, r.folder, r.upto, r.batch_id) for r in rows]
@@ -67,7 +68,7 @@ def _read_runs(
     """
     base = f"{root}/{part}"
     folders = [folder.split("=", 1)[1] for _, folder, _, _ in runs]
-    if not folders or not _exists(spark, base):
+    if not folders or not exists(spark, base):
         return None
     full = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
     rows = spark.read.option("basePath", base).schema(full).parquet(base).where(F.col("run").isin(folders))
@@ -166,6 +167,30 @@ def process(
     return True
 
 
+def compact(spark: SparkSession, root: str, new_root: str, derived: dict[str, Derived] | None = None) -> None:
+    """Copies the current state at ``root`` to ``new_root`` as a single run, without earlier versions.
+
+    Later runs, and streams with their batch numbers, go on from the copy, and
+    the old root may then be dropped. Nothing at ``root`` changes. The copy
+    counts only once it is committed, as the last step, so after a stop at any
+    point the same call does it again.
+    """
+    runs = committed_runs(spark, root)
+    if not runs or committed_runs(spark, new_root):
+        raise ValueError(f"no runs at {root}, or already some at {new_root}")
+    run, _, upto, batch_id = runs[-1]
+    folder = f"run={run:06d}-{uuid.uuid4().hex[:8]}"
+    lines = _read_runs(spark, root, "lines", tables.LOG_LINES_SCHEMA, runs).select(*LINE_COLUMNS)
+    lines.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(f"{new_root}/lines/{folder}")
+    messages = current_messages(spark, root)
+    messages.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(f"{new_root}/messages/{folder}")
+    written = spark.read.schema(messages.schema).parquet(f"{new_root}/messages/{folder}").select(*MESSAGE_COLUMNS)
+    for name, fn in (derived or {}).items():
+        fn(written).write.parquet(f"{new_root}/derived/{name}/{folder}")
+    lines.select("log_file").distinct().write.parquet(f"{new_root}/files/{folder}")
+    _commit(spark, new_root, run, folder, upto, batch_id)
+
+
 def _commit(spark: SparkSession, root: str, run: int, folder: str, upto, batch_id) -> None:
     record = spark.createDataFrame([(run, folder, _micros(upto), batch_id)], RUNS_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root}/_runs")

@@ -51,23 +51,26 @@ def segment_precise(spark: SparkSession, data_dir: str) -> DataFrame:
     return toks.select("log_file", "line_no", "pos", "len", "word")
 
 
-def _archive_counts(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+def _archive_counts(spark: SparkSession, data_dir: str, csv_path: str | None = None, one_line: bool = False) -> DataFrame:
     """Full-mode word counts of the watched groups' archived messages, stop words included."""
-    archive = files.scan_messages(spark, csv_path) if csv_path else tables.read_archived_messages(spark, data_dir)
+    archive = files.scan_messages(spark, csv_path, one_line) if csv_path else tables.read_archived_messages(spark, data_dir)
     picked = K.watched(archive, watch_groups(spark, data_dir))
     return K.keyword_counts(picked, lexicon(spark, data_dir))
 
 
-def keyword_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None) -> DataFrame:
+def keyword_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None, one_line: bool = False
+) -> DataFrame:
     """Stop-filtered word counts for the watched groups in the archived messages.
 
-    ``csv_path`` reads them from a headerless CSV export instead of the table.
+    ``csv_path`` reads them from a headerless CSV export instead of the table,
+    ``one_line`` from one with a line for each message.
 
     Writes the counts before stop-word removal as a headerless CSV and the
     distinct token list as a text file, one word per line.
     """
     out = run_folder(spark, "keyword_report", out_dir)
-    counts = materialize(_archive_counts(spark, data_dir, csv_path), f"{out}/counts")
+    counts = materialize(_archive_counts(spark, data_dir, csv_path, one_line), f"{out}/counts")
     files.write_frequencies(counts, f"{out}/frequencies_csv")
     files.write_word_list(counts.select("word"), f"{out}/vocabulary_txt")
     return K.remove_stopwords(counts, stopwords(spark, data_dir)).select("word", "frequency")
@@ -80,9 +83,9 @@ def staged_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     would, and the counts equal those without the export in between.
     """
     out = run_folder(spark, "staged_reports", out_dir)
-    files.write_messages(messages(spark, data_dir), f"{out}/messages_csv")
-    words = keyword_report(spark, data_dir, f"{out}/words", csv_path=f"{out}/messages_csv")
-    faces = face_report(files.scan_messages(spark, f"{out}/messages_csv").select("message"))
+    files.write_messages(messages(spark, data_dir), f"{out}/messages_csv", one_line=True)
+    words = keyword_report(spark, data_dir, f"{out}/words", csv_path=f"{out}/messages_csv", one_line=True)
+    faces = face_report(files.scan_messages(spark, f"{out}/messages_csv", one_line=True).select("message"))
     return words.select(F.lit("word").alias("report"), F.col("word").alias("term"), "frequency").union(
         faces.select(F.lit("face"), "face_id", "frequency")
     )

@@ -1,7 +1,7 @@
 """Jobs that maintain keyed tables across runs: the message store and the member registry.
 
-Both keep per-file facts in a versioned table (see ``operators.store``) and
-fold them into one row per key when read. A file's facts are replaced as a
+Both keep per-file facts in a table that takes upserts (see ``operators.upserts``)
+and fold them into one row per key when read. A file's facts are replaced as a
 whole when the file is seen again, so merging the same input twice changes
 nothing, and copies of one message in several files count once per file.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.text import trailing_msg_id
 from chatlens.operators import logs as L
-from chatlens.operators import store
+from chatlens.operators.upserts import upsert
 from chatlens.plans import activity
 from chatlens.plans.cleaning import DELIVERED_LINES_SQL
 from chatlens.plans.common import records, run_folder
@@ -23,7 +23,7 @@ MEMBER_KEY = ["chat_group", "member_no", "log_file"]
 
 
 def file_day() -> Column:
-    """The day in a log file's name, by which the stores are sliced."""
+    """The day in a log file's name, by which the stores are partitioned."""
     day = F.regexp_extract("log_file", r"(\d{4}-\d{2}-\d{2})\.log$", 1)
     return F.when(day != "", day).otherwise("other")
 
@@ -69,13 +69,12 @@ def merge_message_store(spark: SparkSession, root: str, copies: DataFrame) -> Da
     """Upsert message copies into the store at ``root`` and return the folded messages.
 
     New keys are inserted and changed copies replaced; the same input again
-    writes no new version.
+    adds no row.
     """
     per_file = copies.groupBy(*MESSAGE_KEY).agg(
         F.min_by(F.struct("line_no", "log_time", "sender", "message"), "line_no").alias("_c")
     ).select(*MESSAGE_KEY, "_c.line_no", "_c.log_time", "_c.sender", "_c.message")
-    table, _ = store.upsert(spark, root, per_file, MESSAGE_KEY, file_day())
-    return fold_messages(table)
+    return fold_messages(upsert(spark, root, per_file, MESSAGE_KEY, file_day()))
 
 
 def merge_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,8 +88,7 @@ def merge_messages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def merge_member_registry(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
     """Upsert per-file member facts into the registry at ``root`` and return one row per member."""
-    table, _ = store.upsert(spark, root, events, MEMBER_KEY, file_day())
-    return activity.member_registry(table)
+    return activity.member_registry(upsert(spark, root, events, MEMBER_KEY, file_day()))
 
 
 def member_registry_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ round trip unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlens.sources.tables import MESSAGES_SCHEMA
@@ -27,6 +27,9 @@ CSV_EXACT = {
 # reads as null and a quoted "" stays an empty string.
 CSV_READ = {**CSV_EXACT, "nullValue": "\u0001"}
 
+# What stands for line breaks, and for itself, in an export of one line per row.
+LINE_ESCAPES = {"\\": "\\\\", "\n": "\\n", "\r": "\\r"}
+
 
 def scan_logs(spark: SparkSession, glob: str) -> DataFrame:
     """Every matching text log, one row per physical line, blank lines kept.
@@ -63,23 +66,43 @@ def scan_log_day(spark: SparkSession, log_dir: str, day: str) -> DataFrame:
     return scan_logs(spark, f"{log_dir.rstrip('/')}/*/{day}.log")
 
 
-def write_messages(df: DataFrame, path: str) -> None:
-    """Write time, group, sender and message as a headerless CSV, overwriting ``path``."""
+def _escaped(name: str) -> Column:
+    text = F.col(name)
+    for character, sign in LINE_ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(sign))
+    return text.alias(name)
+
+
+def _unescaped(name: str) -> Column:
+    # Split at escaped backslashes first, as one may stand before an n or r.
+    parts = F.split(name, r"\\\\")
+    plain = F.transform(parts, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(plain, "\\").alias(name)
+
+
+def write_messages(df: DataFrame, path: str, one_line: bool = False) -> None:
+    """Write time, group, sender and message as a headerless CSV, overwriting ``path``.
+
+    With ``one_line`` line breaks within values are written as ``\\n`` and
+    ``\\r`` and backslashes doubled. A large file of this form can be read by
+    many tasks, as every line break ends a row.
+    """
+    columns = MESSAGES_SCHEMA.fieldNames()
     (
-        df.select(*MESSAGES_SCHEMA.fieldNames())
+        df.select(*[_escaped(c) if one_line else c for c in columns])
         .write.mode("overwrite")
         .options(**CSV_EXACT)
         .csv(path)
     )
 
 
-def scan_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless four-column message CSV as declared strings."""
-    return (
-        spark.read.schema(MESSAGES_SCHEMA)
-        .options(**CSV_READ)
-        .csv(path)
-    )
+def scan_messages(spark: SparkSession, path: str, one_line: bool = False) -> DataFrame:
+    """Read a headerless four-column message CSV as declared strings.
+
+    ``one_line`` is for exports written with it, whose files Spark can split.
+    """
+    rows = spark.read.schema(MESSAGES_SCHEMA).options(**CSV_READ | ({"multiLine": "false"} if one_line else {})).csv(path)
+    return rows.select(*map(_unescaped, rows.columns)) if one_line else rows
 
 
 def write_frequencies(df: DataFrame, path: str) -> None:

@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 from chatlens.operators import faces as FO
 from chatlens.operators import keywords as K
 from chatlens.operators import segment as S
-from chatlens.operators.store import is_folder
 from chatlens.plans import incremental as INC
 from chatlens.plans.cleaning import CLEAN_LOGS_SQL
 from chatlens.plans.faces import LOG_FACE_REPORT_SQL
 from chatlens.plans.keywords import KEYWORD_TREND_SQL
 from chatlens.plans.common import run_folder
 from chatlens.sources import tables
+from chatlens.sources.paths import is_folder
 
 FACE_COUNT_SCHEMA = T.StructType(
     [

@@ -37,6 +37,20 @@ def test_message_csv_round_trip_keeps_edges(spark, scratch_dir):
     assert helpers.rows_of(files.scan_messages(spark, f"{scratch_dir}/csv")) == helpers.rows_of(df)
 
 
+def test_one_line_export_splits_and_keeps_line_breaks(spark, scratch_dir):
+    # Invented texts with line breaks, and with backslashes that look like escaped ones.
+    texts = ["a\nb", "\r\n", "a\\nb", "\\\n", "\\\\n", "\\", "\n\\", '"\n"', "x,\ny", "", None, "\\r\r"]
+    df = spark.createDataFrame([("[t]", None, "u", t) for t in texts * 400], "log_time string, chat_group string, sender string, message string")
+    files.write_messages(df.coalesce(1), f"{scratch_dir}/lines", one_line=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        back = files.scan_messages(spark, f"{scratch_dir}/lines", one_line=True)
+        assert back.rdd.getNumPartitions() > 3
+        assert helpers.rows_of(back) == helpers.rows_of(df)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_word_file_round_trip_and_lexicon(spark, scratch_dir):
     # An invented word list with edge spaces, a blank line, a repeat and a bare comma.
     path = f"{scratch_dir}/words.txt"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from chatlens.operators import logs as L
-from chatlens.operators import store
+from chatlens.operators import upserts
 from chatlens.plans import cleaning, incremental, stores
 from chatlens.plans.common import records
 from chatlens.sources import tables
@@ -17,24 +17,26 @@ from chatlens.streaming import logs as ST
 
 
 def test_upsert_inserts_updates_and_ignores_reruns(spark, scratch_dir):
-    root = f"{scratch_dir}/store"
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
-    table, wrote = store.upsert(spark, root, first, ["k"])
-    assert wrote and helpers.rows_of(table) == [("a", 1), ("b", 2)]
-    table, wrote = store.upsert(spark, root, first, ["k"])
-    assert not wrote and store.current_version(spark, root) == 1
-    second = spark.createDataFrame([("b", 3), ("c", 4)], "k string, v long")
-    table, wrote = store.upsert(spark, root, second, ["k"])
-    assert wrote and helpers.rows_of(table) == [("a", 1), ("b", 3), ("c", 4)]
-
-
-def test_upsert_rewrites_only_touched_slices(spark, scratch_dir):
-    root, day = f"{scratch_dir}/store", F.substring("k", 1, 1)
-    store.upsert(spark, root, spark.createDataFrame([("a1", 1), ("a2", 2), ("b1", 3)], "k string, v long"), ["k"], day)
-    change = spark.createDataFrame([("b1", 3), ("a2", 5), ("c1", None)], "k string, v long")
-    table, wrote = store.upsert(spark, root, change, ["k"], day)
-    assert wrote and helpers.rows_of(table) == [("a1", 1), ("a2", 5), ("b1", 3), ("c1", None)]
-    assert sorted(d for d in os.listdir(f"{root}/data/v=2") if d.startswith("slice")) == ["slice=a", "slice=c"]
+    root, part = f"{scratch_dir}/store", F.substring("k", 1, 1)
+
+    def merge(*rows):
+        table = upserts.upsert(spark, root, spark.createDataFrame(rows, "k string, v long, w string"), ["k"], part)
+        return helpers.rows_of(table), spark.read.parquet(f"{root}/rows").count()
+
+    first = [("a1", 1, "x"), ("a2", 2, None), ("b1", 3, "x")]
+    assert merge(*first) == (first, 3) and merge(*first) == (first, 3)
+    second = [("a2", 5, None), ("b1", 3, "x"), ("c1", None, None)]
+    assert merge(*second) == ([first[0], second[0], second[1], second[2]], 5)
+
+
+def test_a_merge_that_stopped_is_completed_by_the_next(spark, scratch_dir):
+    root, schema = f"{scratch_dir}/store", "k string, v long"
+    upserts.upsert(spark, root, spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], schema), ["k"])
+    # What a stop amid the second merge may leave: some of its rows.
+    spark.createDataFrame([("b", 2, 2, "all")], f"{schema}, _merge long, _part string").write.mode("append").partitionBy("_part").parquet(f"{root}/rows")
+    update = spark.createDataFrame([("b", 2), ("c", 2)], schema)
+    assert helpers.rows_of(upserts.upsert(spark, root, update, ["k"])) == [("a", 1), ("b", 2), ("c", 2)]
+    assert spark.read.parquet(f"{root}/rows").count() == 5
 
 
 def test_merge_messages_rerun_changes_nothing(spark, sf0001, scratch_dir):
@@ -42,7 +44,7 @@ def test_merge_messages_rerun_changes_nothing(spark, sf0001, scratch_dir):
     copies = stores.message_copies(records(spark, sf0001))
     once = helpers.rows_of(stores.merge_message_store(spark, root, copies))
     twice = helpers.rows_of(stores.merge_message_store(spark, root, copies))
-    assert once == twice and store.current_version(spark, root) == 1
+    assert once == twice and spark.read.parquet(f"{root}/rows").count() == copies.count()
     helpers.assert_same(stores.fold_messages(copies), helpers.duck(sf0001), stores.MERGE_MESSAGES_SQL)
 
 
@@ -70,6 +72,14 @@ def test_incremental_runs_with_restart_equal_batch(spark, odd, scratch_dir):
         incremental.run_once(spark, root, source, upto=cut)
     incremental.run_once(spark, root, source)
     assert not incremental.run_once(spark, root, source)
+
+    # A copy that stopped before its commit is no state; a whole one has each line and message once.
+    copy = f"{scratch_dir}/compacted"
+    spark.createDataFrame([("x",)], "log_file string").write.parquet(f"{copy}/files/run=000001-stopped")
+    incremental.compact(spark, root, copy)
+    assert helpers.rows_of(incremental.current_messages(spark, copy)) == helpers.rows_of(incremental.current_messages(spark, root))
+    assert spark.read.parquet(f"{copy}/messages").count() == incremental.current_messages(spark, root).count()
+    assert not incremental.run_once(spark, copy, source) and len(incremental.committed_runs(spark, copy)) == 1
     got = incremental.current_messages(spark, root).select(*L.RECORD_COLUMNS)
     helpers.assert_same(got, helpers.duck(odd), cleaning.CLEAN_LOGS_SQL)
 
