@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,32 @@ def test_golden_tokens(spark):
     assert tokens(precise.where("id = 99")) == ["维生素E", "，", "10r", "!!"]
 
 
+def test_word_lists_of_any_size_give_the_same_tokens(spark, monkeypatch):
+    # Random strings of letters that make or break words, some beyond U+FFFF.
+    pick = random.Random(5)
+    letters = ["二", "手", "车", "𠮷", "a", "b", "7", " ", "!", "-", "]", "👍", "é"]
+    words = {"".join(pick.choices(letters, k=pick.randint(2, 6))) for _ in range(400)}
+    lex = S.scan_lexicon(spark.createDataFrame([(w,) for w in sorted(words)], "entry string")).localCheckpoint()
+    texts = [(i, "".join(pick.choices(letters, k=pick.randint(0, 40)))) for i in range(500)]
+    df = spark.createDataFrame(texts, "id long, message string")
+
+    def results():
+        runs = S.uncovered_runs(df, lex, ["id"])
+        return [helpers.rows_of(d) for d in (S.segment_full(df, lex, ["id"]), S.segment_precise(df, lex, ["id"]), runs)]
+
+    searched = results()
+    monkeypatch.setattr(S, "PATTERN_WORDS", 10)
+    assert S.word_pattern(lex) is None
+    assert searched == results()
+
+
+@pytest.mark.parametrize("segment", [S.segment_full, S.segment_precise])
+def test_segmentation_needs_no_window_over_tokens(spark, segment):
+    df = spark.createDataFrame([(1, "出蓝牙耳机")], "id long, message string")
+    plan = segment(df, lexicon_frame(spark).localCheckpoint(), ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+
+
 def test_golden_keyword_counts(spark):
     msgs = L.clean_logs(golden_lines(spark))
     groups = spark.createDataFrame([(g, "market") for g in GROUPS], "group_label string, report string")
