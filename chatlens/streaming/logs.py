@@ -46,9 +46,16 @@ WORD_COUNT_SCHEMA = T.StructType(
 )
 
 
-def line_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """A stream of delivered log lines from the Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(tables.LOG_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def line_stream(spark: SparkSession, folder: str, name_glob: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream of delivered log lines from the Parquet files arriving in ``folder``.
+
+    A batch takes ``files_per_batch`` files, or with None all that are waiting. Every
+    batch cleans the log files it touches anew, so many small batches over a
+    backlog clean the same files again and again.
+    """
+    reader = spark.readStream.schema(tables.LOG_LINES_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(folder)
@@ -101,7 +108,7 @@ def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered log table of ``data_dir`` read as a stream, a folder of files or a single one."""
     table = tables.table_path(data_dir, "log_lines")
     if is_folder(spark, table):
-        return line_stream(spark, table)
+        return line_stream(spark, table, files_per_batch=None)
     return line_stream(spark, data_dir, name_glob="log_lines.parquet")
 
 

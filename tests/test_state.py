@@ -142,3 +142,11 @@ def test_late_line_reopens_its_record(spark, scratch_dir):
     assert incremental.current_messages(spark, root).count() == 0
     incremental.process(spark, root, late, upto=dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc))
     assert [r.message for r in incremental.current_messages(spark, root).collect()] == ["甲乙"]
+
+
+def test_waiting_files_are_cleaned_in_one_batch(spark, sf0001, scratch_dir):
+    lines = tables.read_log_lines(spark, sf0001)
+    lines.repartition(3).write.parquet(f"{scratch_dir}/log_lines.parquet")
+    ST.run_stream(ST.stream_source(spark, scratch_dir), f"{scratch_dir}/state")
+    assert len(incremental.committed_runs(spark, f"{scratch_dir}/state")) == 1
+    assert incremental.current_messages(spark, f"{scratch_dir}/state").count() == L.clean_logs(lines).count()
