@@ -153,6 +153,24 @@ def mention_edges(recs: DataFrame) -> DataFrame:
     return valid.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
+def next_ranks(nodes: DataFrame, share: DataFrame, has_out: DataFrame, ranks: DataFrame, n: int, damping: float) -> DataFrame:
+    """One round of the walk: ``node, rank`` after every node has passed its rank on.
+
+    The tables are joined by shuffle, as broadcasting them would send them
+    through the driver again in every round.
+    """
+    dangling = ranks.join(has_out.hint("merge"), "node", "left").where(F.col("_has_out").isNull()).agg(
+        F.coalesce(F.sum("rank"), F.lit(0.0))
+    ).scalar()
+    flow = share.join(ranks.withColumnRenamed("node", "src").hint("merge"), "src").groupBy(F.col("dst").alias("node")).agg(
+        F.sum(F.col("rank") * F.col("_f")).alias("_in")
+    )
+    return nodes.join(flow.hint("merge"), "node", "left").select(
+        "node",
+        (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
+    )
+
+
 def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10) -> DataFrame:
     """Stationary ranks of the weighted graph, dangling mass spread evenly; ranks sum to 1.
 
@@ -167,21 +185,12 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-10) ->
     if n == 0:
         return spark.createDataFrame([], "member_no bigint, rank double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    share = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("_f")).checkpoint()
+    share = edges.join(out_w.hint("merge"), "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("_f")).checkpoint()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     while True:
-        dangling = ranks.join(has_out, "node", "left").where(F.col("_has_out").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))
-        ).scalar()
-        flow = share.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("_f")).alias("_in")
-        )
-        new = nodes.join(flow, "node", "left").select(
-            "node",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-        ).checkpoint()
-        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(
+        new = next_ranks(nodes, share, has_out, ranks, n, damping).checkpoint()
+        delta = new.join(ranks.withColumnRenamed("rank", "_old").hint("merge"), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("_old")))
         ).first()[0]
         ranks = new

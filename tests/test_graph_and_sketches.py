@@ -195,3 +195,12 @@ def test_mention_rank_matches_power_iteration(spark, sf0001):
     assert set(got) == set(nodes)
     for v in nodes:
         assert math.isclose(got[v], r[idx[v]], rel_tol=1e-6, abs_tol=1e-12)
+
+
+def test_rank_rounds_broadcast_nothing(spark):
+    nodes = spark.createDataFrame([(1,), (2,)], "node long")
+    share = spark.createDataFrame([(1, 2, 1.0)], "src long, dst long, _f double")
+    has_out = spark.createDataFrame([(1, True)], "node long, _has_out boolean")
+    ranks = graph.next_ranks(nodes, share, has_out, nodes.withColumn("rank", F.lit(0.5)), 2, 0.85)
+    assert {r.node: round(r["rank"], 6) for r in ranks.collect()} == {1: 0.2875, 2: 0.7125}
+    assert "Broadcast" not in ranks._jdf.queryExecution().executedPlan().toString()
