@@ -24,6 +24,9 @@ from chatlens.functions.text import scrub_message
 # pieces one record can be split into.
 BLOCK_LINES = 1 << 16
 
+# What stands between the sender and the message of a received header.
+SAYS = " 的消息: "
+
 RECORD_COLUMNS = ["log_file", "line_no", "log_time", "chat_group", "sender", "message"]
 
 
@@ -74,8 +77,12 @@ def drop_system_events(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def _is_system(line: Column) -> Column:
-    # The cheap substring test guards the regular expression.
-    return line.contains("] [INFO]: ") & line.rlike(P.SYSTEM)
+    # The cheap substring tests guard the regular expression.
+    return (_opens(line, "群 ") | _opens(line, "新成员 ") | _opens(line, "成员 ")) & line.rlike(P.SYSTEM)
+
+
+def _opens(line: Column, words: str) -> Column:
+    return line.contains(f"] [INFO]: {words}")
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -88,30 +95,39 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     dropped.
     """
     text = F.col(line)
-    info = text.contains("] [INFO]: ")
-    sent = info & text.rlike(P.SENT)
-    received = info & ~sent & text.rlike(P.RECEIVED)
+    sent = _opens(text, "发送群 ") & text.rlike(P.SENT_TEST)
+    received = _opens(text, "收到群 ") & ~sent & text.rlike(P.RECEIVED_TEST)
     kind = F.when(sent, "sent").when(received, "received").otherwise("continuation")
     parsed = lines.withColumn("kind", kind)
 
-    def pick(sent_group: int | None, received_group: int) -> Column:
-        k = F.col("kind")
-        on_sent = F.regexp_extract(text, P.SENT, sent_group) if sent_group else F.lit("self")
-        return F.when(k == "sent", on_sent).when(k == "received", F.regexp_extract(text, P.RECEIVED, received_group))
-
+    # No field before the sender holds a space, so counting spaces finds the fields of
+    # a header once its kind is known, without matching the whole line for each.
+    header = F.col("kind") != "continuation"
+    rest = _after(text, F.substring_index(text, " ", 6), 1)
+    body = F.substring_index(rest, SAYS, -1)
+    # A line that ends like a sender's label has its message after an earlier one.
+    plain = ~text.endswith(SAYS)
+    sender = F.left(rest, F.length(rest) - F.length(body) - len(SAYS))
     return parsed.select(
         *[c for c in lines.columns if c != line],
         "kind",
-        pick(1, 1).alias("log_time"),
-        pick(2, 2).alias("chat_group"),
-        pick(None, 3).alias("sender"),
-        F.when(F.col("kind") == "sent", F.regexp_extract(text, P.SENT, 3))
-        .when(F.col("kind") == "received", F.regexp_extract(text, P.RECEIVED, 4))
+        F.when(header, F.substring_index(text, " ", 2)).alias("log_time"),
+        F.when(header, F.substring_index(F.substring_index(text, " ", 5), " ", -1)).alias("chat_group"),
+        F.when(F.col("kind") == "sent", "self")
+        .when(F.col("kind") == "received", F.when(plain, sender).otherwise(F.regexp_extract(text, P.RECEIVED, 3)))
+        .alias("sender"),
+        F.when(F.col("kind") == "sent", rest)
+        .when(F.col("kind") == "received", F.when(plain, body).otherwise(F.regexp_extract(text, P.RECEIVED, 4)))
         .otherwise(text)
         .alias("message"),
     )
 
 
+def _after(text: Column, start: Column, more: int) -> Column:
+    """What follows ``start`` and ``more`` characters in ``text``."""
+    return F.right(text, F.length(text) - F.length(start) - more)
+
+
 def _block(line_no: Column, block_lines: int) -> Column:
     return F.floor(line_no / F.lit(block_lines)).cast("bigint")
 
@@ -199,8 +215,15 @@ def stitched_records(log_lines: DataFrame, across_files: bool = False) -> DataFr
 
 
 def clean_records(records: DataFrame) -> DataFrame:
-    """Raw records to clean messages: scrub, then filter."""
-    return filter_messages(scrub_records(records))
+    """Raw records to clean messages: :func:`scrub_records`, then :func:`filter_messages`.
+
+    Spark would scrub a message again for each condition on it, so the conditions
+    are put to the one scrubbed text.
+    """
+    kept = F.filter(F.array(scrub_message("message")), lambda m: (m != "") & ~m.contains("[CQ:json,"))
+    others = [c for c in records.columns if c != "message"]
+    received = records.where(~F.col("sender").eqNullSafe("self"))
+    return received.select(*others, F.explode(kept).alias("message")).select(*records.columns)
 
 
 def clean_lines(lines: DataFrame, across_files: bool = False) -> DataFrame:

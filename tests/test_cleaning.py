@@ -129,6 +129,29 @@ def test_clean_logs_writes_csv_round_trip(spark, sf0001, scratch_dir):
     assert helpers.rows_of(back) == helpers.rows_of(out.select("log_time", "chat_group", "sender", "message"))
 
 
+def test_header_fields_equal_the_whole_pattern(spark):
+    import re
+
+    start = "[2024-01-01 09:00:00] [INFO]: "
+    # Made up for the test: senders and messages that hold, or end in, the words between the two.
+    lines = [start + x for x in (
+        "收到群 甲(1) 内 乙(2) 的消息: 好", "收到群 甲(1) 内 乙 的消息: 丙 的消息: 好 (1)", "收到群 甲(1) 内 乙 的消息: 丙 的消息: ",
+        "收到群 甲(1) 内 乙 的消息:  的消息: ", "收到群 甲(1) 内 乙 的消息: ", "收到群 甲(1) 内  的消息: 好", "收到群 甲 (1) 内 乙 的消息: 好",
+        "收到群 甲(1) 内 乙 的消息:  ", "发送群 甲(1) 的消息: 好 的消息: ", "发送群 甲(1) 的消息: ", "发送群 甲(1) 的消息: 😀 (1",
+    )]
+    received = re.compile(r"(\[\S+ \S+\]) \[INFO\]: 收到群 (\S+) 内 (.+) 的消息: (.+)", re.S)
+    sent = re.compile(r"(\[\S+ \S+\]) \[INFO\]: 发送群 (\S+) 的消息: (.+)", re.S)
+
+    def fields(line):
+        if m := sent.match(line):
+            return ("sent", m[1], m[2], "self", m[3])
+        return ("received", *m.groups()) if (m := received.match(line)) else ("continuation", None, None, None, line)
+
+    parsed = L.parse_lines(spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string"))
+    got = [tuple(r)[1:] for r in parsed.orderBy("i").select("i", "kind", "log_time", "chat_group", "sender", "message").collect()]
+    assert got == [fields(x) for x in lines]
+
+
 def test_message_id_trailer(spark):
     df = spark.createDataFrame([(s,) for s in ["a(b) (1)", "abc", "a(b)c", "a（1）", ""]], "m string")
     got = [r[0] for r in df.select(TX.strip_message_id("m")).collect()]

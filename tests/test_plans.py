@@ -46,3 +46,11 @@ def test_log_is_read_once(spark, sf0001, job):
     df.collect()  # the plan that ran, after Spark adapted it
     ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert ran.count("FileScan parquet") == 1
+
+
+def test_messages_are_scrubbed_once(spark, sf0001):
+    from chatlens.plans.common import messages
+
+    plan = messages(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the records within a block of lines, once for those across blocks.
+    assert 1 <= plan.count("[CQ:(?!face,)") <= 2
