@@ -192,24 +192,26 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def marked_atoms(texts: DataFrame, lexicon: DataFrame, pattern: str, key: Sequence[str], text: str) -> DataFrame:
-    """``key`` and ``_atoms``: each text's atoms, with ``pos``, the ``longest`` word there or ``''``, and ``free`` if no word covers it."""
+def longest_tokens(text: str, lexicon: DataFrame, pattern: str) -> Column:
+    """``pos, len, word`` for the longest word at each atom of a text, or the atom itself if no word holds it."""
     reach = lexicon.agg(F.max("atoms")).first()[0] or 1
-    longest = F.regexp_extract_all(text, F.lit(f"(?=({pattern})?)(?:{P.ATOM})"), F.lit(1))
+    longest = F.regexp_extract_all(text, F.lit(f"(?=({pattern}|{P.ATOM}))(?:{P.ATOM})"), F.lit(1))
+    sized = F.transform(longest, lambda w, i: F.struct(i.alias("pos"), word_atoms(w).alias("len"), w.alias("word")))
 
-    def ends(words: Column) -> Column:
-        return F.transform(words, lambda w, i: F.when(w == "", 0).otherwise(i + atoms_count(w)))
-
-    def mark(words: Column, ends: Column) -> Column:
-        def one(atom: Column, i: Column) -> Column:
+    def kept(tokens: Column) -> Column:
+        def covered(i: Column) -> Column:
             # A word that starts further back than the longest one reaches can't cover this atom.
-            near = F.slice(ends, F.greatest(i - (reach - 2), F.lit(1)), F.least(i + 1, F.lit(reach)))
-            return F.struct(i.alias("pos"), atom.alias("atom"), F.get(words, i).alias("longest"), (F.array_max(near) <= i).alias("free"))
+            before = F.slice(tokens, F.greatest(i - (reach - 2), F.lit(1)), F.least(i, F.lit(reach - 1)))
+            return F.exists(before, lambda t: t["pos"] + t["len"] > i)
+
+        return F.filter(tokens, lambda t, i: (t["len"] > 1) | ~covered(i))
+
+    return _once(sized, kept) if reach > 1 else sized
 
-        return F.transform(atoms(text), one)
 
-    marked = _once(longest, lambda words: _once(ends(words), lambda e: mark(words, e)))
-    return texts.where(F.length(text) > 0).select(*key, marked.alias("_atoms"))
+def word_atoms(word: Column) -> Column:
+    """:func:`atoms_count` of a word or atom, which most often is one character."""
+    return F.when(F.length(word) == 1, 1).otherwise(atoms_count(word))
 
 
 def segment_full(df: DataFrame, lexicon: DataFrame, key: Sequence[str], text: str = "message") -> DataFrame:
@@ -217,16 +219,15 @@ def segment_full(df: DataFrame, lexicon: DataFrame, key: Sequence[str], text: st
     pattern = word_pattern(lexicon)
     if pattern is None:
         return full_mode(segment_pieces(df, lexicon, key, text), key)
-    marked = marked_atoms(df, lexicon, pattern, key, text)
-    rows = marked.select(*key, F.inline(F.filter("_atoms", lambda a: a["free"] | (a["longest"] != ""))))
-    # The words that a word begins with, itself included.
+    rows = df.where(F.length(text) > 0).select(*key, F.inline(longest_tokens(text, lexicon, pattern)))
+    # The words that a word begins with, itself included, where there are others.
     words = lexicon.where(F.col("atoms") >= 2).select("word", "atoms")
-    begun = words.select(F.col("word").alias("longest"), F.explode(F.transform(F.sequence(F.lit(2), "atoms"), lambda n: F.struct(
+    begun = words.select(F.col("word").alias("_longest"), F.explode(F.transform(F.sequence(F.lit(2), "atoms"), lambda n: F.struct(
         n.alias("len"), F.array_join(F.slice(atoms("word"), 1, n), "").alias("word")))).alias("_t"))
     begun = begun.join(words.select(F.col("word").alias("_known")), F.col("_t.word") == F.col("_known"), "left_semi")
-    lists = begun.groupBy("longest").agg(F.collect_list("_t").alias("_words"))
-    single = F.array(F.struct(F.lit(1).alias("len"), F.col("atom").alias("word")))
-    return rows.join(small_side(lists), "longest", "left").select(*key, "pos", F.inline(F.coalesce("_words", single)))
+    lists = begun.groupBy("_longest").agg(F.collect_list("_t").alias("_words")).where(F.size("_words") > 1)
+    found = rows.join(small_side(lists), F.col("word") == F.col("_longest"), "left")
+    return found.select(*key, "pos", F.inline(F.coalesce("_words", F.array(F.struct("len", "word")))))
 
 
 def segment_precise(df: DataFrame, lexicon: DataFrame, key: Sequence[str], text: str = "message") -> DataFrame:
@@ -235,13 +236,10 @@ def segment_precise(df: DataFrame, lexicon: DataFrame, key: Sequence[str], text:
     if pattern is None:
         return precise_mode(segment_pieces(df, lexicon, key, text), key)
     words = F.regexp_extract_all(text, F.lit(f"{pattern}|{P.ATOM}"), F.lit(0))
-    sized = F.transform(words, lambda w: F.struct(F.when(F.length(w) == 1, 1).otherwise(atoms_count(w)).alias("len"), w.alias("word")))
-
-    def placed(tokens: Column) -> Column:
-        starts = F.aggregate(tokens, F.array(F.lit(0)), lambda at, t: F.array_append(at, F.element_at(at, -1) + t["len"]))
-        return _once(starts, lambda at: F.transform(tokens, lambda t, i: F.struct(F.get(at, i).alias("pos"), t["len"].alias("len"), t["word"].alias("word"))))
-
-    return df.where(F.length(text) > 0).select(*key, F.inline(_once(sized, placed)))
+    # A word takes as many places as it has atoms, so that its place in the list is its position.
+    places = F.flatten(F.transform(words, lambda w: F.concat(F.array(w), F.array_repeat(F.lit(None).cast("string"), word_atoms(w) - 1))))
+    tokens = df.where(F.length(text) > 0).select(*key, F.posexplode(places).alias("pos", "word")).where("word is not null")
+    return tokens.select(*key, "pos", word_atoms(F.col("word")).alias("len"), "word")
 
 
 def uncovered_han_runs(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -275,6 +273,7 @@ def uncovered_runs(df: DataFrame, lexicon: DataFrame, key: Sequence[str], text:
     pattern = word_pattern(lexicon)
     if pattern is None:
         return uncovered_han_runs(segment_pieces(df, lexicon, key, text), key).select(*key, "term")
-    left = F.transform("_atoms", lambda a: F.when(a["free"], a["atom"]).otherwise("\n"))
+    # A word stands between atoms that aren't neighbours.
+    left = F.transform(longest_tokens(text, lexicon, pattern), lambda t: F.when(t["len"] == 1, t["word"]).otherwise("\n"))
     runs = F.regexp_extract_all(F.array_join(left, ""), F.lit(r"\p{IsHan}{2,}"), F.lit(0))
-    return marked_atoms(df, lexicon, pattern, key, text).select(*key, F.explode(runs).alias("term"))
+    return df.where(F.length(text) > 0).select(*key, F.explode(runs).alias("term"))

@@ -54,3 +54,13 @@ def test_messages_are_scrubbed_once(spark, sf0001):
     plan = messages(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     # Once for the records within a block of lines, once for those across blocks.
     assert 1 <= plan.count("[CQ:(?!face,)") <= 2
+
+
+def test_full_mode_reads_each_text_once(spark):
+    from chatlens.operators import segment as S
+
+    # Made up for the test.
+    lexicon = spark.createDataFrame([("耳机", 2), ("充电宝", 3)], "word string, atoms int")
+    tokens = S.segment_full(spark.createDataFrame([(1, "耳机和充电宝")], "id int, body string"), lexicon, ["id"], text="body")
+    plan = tokens._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(body") == 1
