@@ -164,6 +164,19 @@ def test_near_duplicates_against_all_pairs(spark, folder):
     assert strong == 0 or found >= 0.9 * strong
 
 
+def test_parity_bits_never_tell_sets_further_apart_than_they_are(spark):
+    # Made up for the test: texts of a few letters that share more or less of each other.
+    texts = {i: "".join("甲乙丙丁戊"[(k * k + k * (i // 4)) % 5] for k in range(40)) + "己庚辛"[: i % 4] for i in range(12)}
+    bands = approx.minhash_bands(approx.shingle_sets(spark.createDataFrame(list(texts.items()), "id int, text string")))
+    rows = {r.id: r for r in bands.where("band = 0").collect()}
+    full = (1 << 64) - 1
+    for a in texts:
+        assert rows[a].n == len(shingles(texts[a]))
+        for b in texts:
+            bits = sum(((x ^ y) & full).bit_count() for x, y in zip(rows[a].parity, rows[b].parity))
+            assert bits <= len(shingles(texts[a]) ^ shingles(texts[b]))
+
+
 def test_mention_rank_matches_power_iteration(spark, sf0001):
     import re
 
