@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from chatlens.plans import activity, cleaning, faces, keywords
@@ -64,3 +66,8 @@ def test_full_mode_reads_each_text_once(spark):
     tokens = S.segment_full(spark.createDataFrame([(1, "耳机和充电宝")], "id int, body string"), lexicon, ["id"], text="body")
     plan = tokens._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all(body") == 1
+
+
+def test_words_are_grouped_by_message_without_a_shuffle(spark, sf0001):
+    df = keywords.segment_full(spark, sf0001).groupBy("word", "log_file", "line_no").count()
+    assert not re.search(r"hashpartitioning\(word#\d+, log_file", plan_of(df))
