@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chatlens.operators import keywords as K
 from chatlens.operators.joins import small_side
+from chatlens.plans.common import materialize, run_folder
 
 # How soon repeats of a word stop counting, and how much the length matters.
 REPEATS, LENGTH = 1.2, 0.75
@@ -50,7 +51,9 @@ def rank_messages(
     orders messages whose scores agree to six decimals.
     """
     words = search_words(text, lexicon, stopwords)
-    texts = word_hits(K.distinct_texts(messages), lexicon, stopwords, words)
+    # Stored, as the hits are read for the totals, the best score and the result.
+    hits = word_hits(K.distinct_texts(messages), lexicon, stopwords, words)
+    texts = materialize(hits, f"{run_folder(messages.sparkSession, 'search', None)}/hits")
     holding = [F.sum(F.when(F.col("hits").getItem(w).isNotNull(), F.col("_mult"))).alias(f"_{i}") for i, w in enumerate(words)]
     total = messages.count()
     totals = texts.agg(F.sum(F.col("length") * F.col("_mult")).alias("length"), *holding).first()

@@ -71,3 +71,10 @@ def test_full_mode_reads_each_text_once(spark):
 def test_words_are_grouped_by_message_without_a_shuffle(spark, sf0001):
     df = keywords.segment_full(spark, sf0001).groupBy("word", "log_file", "line_no").count()
     assert not re.search(r"hashpartitioning\(word#\d+, log_file", plan_of(df))
+
+
+def test_search_segments_the_messages_once(spark, sf0001):
+    from chatlens.plans.search import search_messages
+
+    found = search_messages(spark, sf0001)
+    assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
