@@ -40,12 +40,16 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType, key: Sequen
     return _last_rows(_appended(spark, root, schema), key)
 
 
-def upsert(spark: SparkSession, root: str, updates: DataFrame, key: Sequence[str], part: Column | None = None) -> DataFrame:
+def upsert(
+    spark: SparkSession, root: str, updates: DataFrame, key: Sequence[str], part: Column | None = None, together: Sequence[str] = ()
+) -> DataFrame:
     """Merge ``updates`` into the table at ``root``: new keys are inserted, existing ones replaced.
 
     Returns the table's rows after the merge. ``updates`` must hold one row per
     key, and at least one column besides. ``part`` names a row's partition; it
-    must follow from the key and be the same for every merge.
+    must follow from the key and be the same for every merge. ``together`` names
+    columns of the key by which the caller groups the result, which then needs
+    no further shuffle.
     """
     # Stored once, as the merge reads the updates several times.
     own = F.lit("all") if part is None else part
@@ -53,7 +57,10 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, key: Sequence[str
     rows = _appended(spark, root, updates.schema)
     number = (rows.agg(F.max("_merge")).first()[0] or 0) + 1
     touched = [r[0] for r in updates.select(own).distinct().collect()]
-    changed = updates.exceptAll(_last_rows(rows.where(F.col("_part").isin(touched)), key))
+    stored = rows.where(F.col("_part").isin(touched))
+    # Without rows to compare with, all are new, and need no shuffle to tell.
+    changed = updates if stored.isEmpty() else updates.exceptAll(_last_rows(stored, key))
     changed = changed.withColumns({"_merge": F.lit(number).cast("bigint"), "_part": own})
     changed.hint("rebalance", "_part").write.mode("append").partitionBy("_part").parquet(f"{root}/rows")
-    return read_table(spark, root, updates.schema, key)
+    rows = _appended(spark, root, updates.schema)
+    return _last_rows(rows.repartition(*together) if together else rows, key)

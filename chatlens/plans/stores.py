@@ -74,7 +74,7 @@ def merge_message_store(spark: SparkSession, root: str, copies: DataFrame) -> Da
     per_file = copies.groupBy(*MESSAGE_KEY).agg(
         F.min_by(F.struct("line_no", "log_time", "sender", "message"), "line_no").alias("_c")
     ).select(*MESSAGE_KEY, "_c.line_no", "_c.log_time", "_c.sender", "_c.message")
-    return fold_messages(upsert(spark, root, per_file, MESSAGE_KEY, file_day()))
+    return fold_messages(upsert(spark, root, per_file, MESSAGE_KEY, file_day(), MESSAGE_KEY[:2]))
 
 
 def merge_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def merge_messages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def merge_member_registry(spark: SparkSession, root: str, events: DataFrame) -> DataFrame:
     """Upsert per-file member facts into the registry at ``root`` and return one row per member."""
-    return activity.member_registry(upsert(spark, root, events, MEMBER_KEY, file_day()))
+    return activity.member_registry(upsert(spark, root, events, MEMBER_KEY, file_day(), MEMBER_KEY[:2]))
 
 
 def member_registry_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -78,3 +78,10 @@ def test_search_segments_the_messages_once(spark, sf0001):
 
     found = search_messages(spark, sf0001)
     assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_merged_messages_are_shuffled_once(spark, sf0001):
+    from chatlens.plans.stores import merge_messages
+
+    plan = merge_messages(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
