@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,13 +37,17 @@ TOKEN_TYPE = "array<struct<pos:int,len:int,word:string>>"
 # Word lists up to this many words are searched by a regular expression.
 PATTERN_WORDS = 20_000
 
+# Up to this length in atoms of the longest word, the places before an atom are looked at one by one.
+NEAR = 8
+
 # A place where an atom ends: not within a run of Latin letters and digits, or of other
 # characters. The Han range is written out for its letters beyond U+FFFF, without
-# which looking back would see half a letter.
+# which looking back would see half a letter. A common Han character is always a whole atom.
 ATOM_END = (
+    rf"(?:(?<={P.COMMON_HAN})|"
     r"(?!(?<=[\p{IsLatin}0-9])[\p{IsLatin}0-9]"
     "|(?<=[^\\p{IsHan}\U00020000-\U000323af\\p{IsLatin}0-9\\t\\n\\r\\p{Z}])"
-    r"[^\p{IsHan}\p{IsLatin}0-9\t\n\r\p{Z}])"
+    r"[^\p{IsHan}\p{IsLatin}0-9\t\n\r\p{Z}]))"
 )
 
 
@@ -201,8 +206,12 @@ def longest_tokens(text: str, lexicon: DataFrame, pattern: str) -> Column:
     def kept(tokens: Column) -> Column:
         def covered(i: Column) -> Column:
             # A word that starts further back than the longest one reaches can't cover this atom.
-            before = F.slice(tokens, F.greatest(i - (reach - 2), F.lit(1)), F.least(i, F.lit(reach - 1)))
-            return F.exists(before, lambda t: t["pos"] + t["len"] > i)
+            if reach > NEAR:
+                before = F.slice(tokens, F.greatest(i - (reach - 2), F.lit(1)), F.least(i, F.lit(reach - 1)))
+                return F.exists(before, lambda t: t["pos"] + t["len"] > i)
+            # Looking at each place in turn is quicker than copying a few.
+            spans = [F.coalesce(F.get(tokens, i - back)["len"] > back, F.lit(False)) for back in range(1, reach)]
+            return reduce(lambda a, b: a | b, spans)
 
         return F.filter(tokens, lambda t, i: (t["len"] > 1) | ~covered(i))
 

@@ -85,3 +85,15 @@ def test_merged_messages_are_shuffled_once(spark, sf0001):
 
     plan = merge_messages(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_long_and_short_word_lists_cover_alike(spark, monkeypatch):
+    from chatlens.operators import segment as S
+
+    # Made up for the test.
+    lexicon = S.scan_lexicon(spark.createDataFrame([("蓝牙耳机",), ("耳机盒",), ("充电",)], "entry string"))
+    texts = spark.createDataFrame([(1, "买蓝牙耳机盒子a1充电"), (2, "耳机"), (3, "充电𠀀")], "id int, message string")
+    near = S.segment_full(texts, lexicon, ["id"]).collect()
+    monkeypatch.setattr(S, "NEAR", 1)
+    assert sorted(near) == sorted(S.segment_full(texts, lexicon, ["id"]).collect())
+    assert sorted(r.word for r in near if r.id == 1) == ["a1", "买", "充电", "子", "耳机盒", "蓝牙耳机"]
