@@ -97,3 +97,8 @@ def test_long_and_short_word_lists_cover_alike(spark, monkeypatch):
     monkeypatch.setattr(S, "NEAR", 1)
     assert sorted(near) == sorted(S.segment_full(texts, lexicon, ["id"]).collect())
     assert sorted(r.word for r in near if r.id == 1) == ["a1", "买", "充电", "子", "耳机盒", "蓝牙耳机"]
+
+
+def test_group_keywords_count_the_words_once(spark, sf0001):
+    read = keywords.tfidf_group_keywords(spark, sf0001).inputFiles()
+    assert read and not any("log_lines" in f for f in read)
