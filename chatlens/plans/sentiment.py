@@ -23,6 +23,8 @@ from chatlens.sources import tables
 
 HOLDOUT_MODULUS = 5
 FEATURES = 1 << 18
+# Scoring takes far longer than its input's size tells, so its tasks are cut by messages.
+TASK_MESSAGES = 20_000
 
 
 def key_labels(labels: DataFrame) -> DataFrame:
@@ -91,7 +93,8 @@ def _predicted(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     msgs = materialize(msgs, f"{out}/messages")
     model = fit_sentiment(msgs, tables.read_sentiment_labels(spark, data_dir))
     model.write().save(f"{out}/model")
-    return materialize(predict(model, msgs), f"{out}/predicted")
+    spread = msgs.repartition(msgs.count() // TASK_MESSAGES + 1)
+    return materialize(predict(model, spread), f"{out}/predicted")
 
 
 def message_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

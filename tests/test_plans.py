@@ -102,3 +102,11 @@ def test_long_and_short_word_lists_cover_alike(spark, monkeypatch):
 def test_group_keywords_count_the_words_once(spark, sf0001):
     read = keywords.tfidf_group_keywords(spark, sf0001).inputFiles()
     assert read and not any("log_lines" in f for f in read)
+
+
+def test_messages_are_scored_in_small_tasks(spark, sf0001, monkeypatch):
+    from chatlens.plans import sentiment
+
+    monkeypatch.setattr(sentiment, "TASK_MESSAGES", 50)
+    scored = sentiment.message_sentiment(spark, sf0001)
+    assert len(scored.inputFiles()) >= scored.count() // 50 > 1
