@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm import byte_bpe, decontamination, near_duplicates, quality, toxicity
 from chatlens.llm.training import labelled_texts
+from chatlens.plans.common import materialize
 from chatlens.session import output_dir
 
 
@@ -68,6 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = output_dir(spark, "corpus_pipeline")
     docs = _read(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{number}")
     return docs
