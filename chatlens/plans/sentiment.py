@@ -9,10 +9,11 @@ folder.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,14 +76,43 @@ def accuracy(predicted: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def class_probabilities(model: LogisticRegressionModel, features: str = "features") -> Column:
+    """The probability of each class, as ``model`` gives it for a sparse vector.
+
+    The model keeps its weights sparsely, and its own step goes through all of
+    them for every row. Here a row only looks up the weights of its own features.
+    """
+    weights, offsets = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    if len(weights) == 1:
+        # A model of two classes weighs the second one against the first.
+        weights, offsets = np.vstack([np.zeros_like(weights), weights]), np.array([0.0, offsets[0]])
+    # A class that is certain, or never seen, has an infinite offset.
+    offsets = np.nan_to_num(offsets)
+
+    @F.arrow_udf("array<double>")
+    def probabilities(indices: pa.Array, values: pa.Array) -> pa.Array:
+        n, sizes = len(indices), indices.value_lengths().to_numpy(zero_copy_only=False)
+        row, at, value = np.repeat(np.arange(n), sizes), indices.flatten().to_numpy(), values.flatten().to_numpy()
+        margins = np.stack([np.bincount(row, w[at] * value, n) + b for w, b in zip(weights, offsets)], axis=1)
+        with np.errstate(over="ignore"):
+            odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+        shares = odds / odds.sum(axis=1, keepdims=True)
+        ends = np.arange(n + 1, dtype=np.int32) * len(weights)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(shares.ravel()))
+
+    vector = F.unwrap_udt(features)
+    return probabilities(vector["indices"], vector["values"])
+
+
 def predict(model: PipelineModel, msgs: DataFrame) -> DataFrame:
-    scored = model.transform(msgs)
-    prob = vector_to_array("probability")
+    *steps, classifier = model.stages
+    scored = PipelineModel(steps).transform(msgs).withColumn("probability", class_probabilities(classifier))
+    best = F.array_max("probability")
     return scored.select(
         "chat_group",
         "msg_id",
-        (F.col("prediction").cast("int") - 1).alias("predicted"),
-        F.array_max(prob).alias("score"),
+        (F.array_position("probability", best).cast("int") - 2).alias("predicted"),
+        best.alias("score"),
         "log_time",
     )
 

@@ -82,6 +82,20 @@ def test_sentiment_adds_up(spark, sf0001):
     assert daily.agg(F.sum("messages")).first()[0] == predicted.count()
 
 
+@pytest.mark.parametrize("moods", [(-1, 0, 1), (-1, 0), (1,)])
+def test_looked_up_weights_give_the_models_own_predictions(spark, moods):
+    # Messages and labels are made up for the test.
+    rows = [("g", i, "好坏天气"[i % 4] * (i % 3 + 1) + "x" * (i % 5), None) for i in range(20)]
+    msgs = spark.createDataFrame([*rows, ("g", 98, "", None), ("g", 99, None, None)], "chat_group string, msg_id long, message string, log_time string")
+    labels = spark.createDataFrame([("g", i, moods[i % 4 % len(moods)]) for i in range(20)], "chat_group string, msg_id long, sentiment int")
+    model = sentiment.fit_sentiment(msgs, labels)
+    own = {r["msg_id"]: (r["prediction"] - 1, max(r["probability"])) for r in model.transform(msgs).collect()}
+    scored = sentiment.predict(model, msgs)
+    assert {r["msg_id"]: (r["predicted"], pytest.approx(r["score"])) for r in scored.collect()} == own
+    # The model's own step would go through all weights for every message.
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_retention_by_hand(spark, sf0001):
     rows = [tuple(r) for r in activity.member_retention(spark, sf0001).collect()]
     msgs = cleaning.clean_logs(spark, sf0001).where("chat_group is not null").select("chat_group", last_number("sender").alias("m"), "log_file")
