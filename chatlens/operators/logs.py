@@ -24,6 +24,9 @@ from chatlens.functions.text import scrub_message
 # pieces one record can be split into.
 BLOCK_LINES = 1 << 16
 
+# Lines that one task sorts on average, however long the log.
+TASK_LINES = 8 * BLOCK_LINES
+
 # What stands between the sender and the message of a received header.
 SAYS = " 的消息: "
 
@@ -65,12 +68,19 @@ def first_deliveries(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     Equals :func:`dedupe_deliveries`, but leaves the lines clustered and sorted
     for the steps that follow.
     """
-    blocked = lines.withColumn("block", _block(F.col("line_no"), block_lines))
+    blocked = _clustered(lines.withColumn("block", _block(F.col("line_no"), block_lines)), lines.count())
     order = Window.partitionBy("log_file", "block").orderBy("line_no", "shipped_at")
     fresh = F.col("_before").isNull() | (F.col("_before") != F.col("line_no"))
     return blocked.withColumn("_before", F.lag("line_no").over(order)).where(fresh).drop("_before", "shipped_at")
 
 
+def _clustered(blocked: DataFrame, n_lines: int) -> DataFrame:
+    """Lines of a long log, clustered by block in more partitions than the session's, so that no task grows with the log."""
+    parts = -(-n_lines // TASK_LINES)
+    usual = int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocked.repartition(parts, "log_file", "block") if parts > usual else blocked
+
+
 def drop_system_events(lines: DataFrame, line: str = "line") -> DataFrame:
     """Drop file upload, member join and member leave lines."""
     return lines.where(~_is_system(F.col(line)))

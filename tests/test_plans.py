@@ -50,6 +50,18 @@ def test_log_is_read_once(spark, sf0001, job):
     assert ran.count("FileScan parquet") == 1
 
 
+def test_tasks_sort_no_more_lines_of_a_longer_log(spark, sf0001, monkeypatch):
+    from chatlens.operators import logs
+    from chatlens.plans.common import messages
+
+    usual = sorted(messages(spark, sf0001).collect())
+    lines = spark.read.parquet(f"{sf0001}/log_lines.parquet").count()
+    monkeypatch.setattr(logs, "TASK_LINES", lines // 20)
+    longer = messages(spark, sf0001)
+    assert re.search(r"hashpartitioning\(log_file#\d+, block#\d+L, 2[01]\)", plan_of(longer))
+    assert sorted(longer.collect()) == usual
+
+
 def test_messages_are_scrubbed_once(spark, sf0001):
     from chatlens.plans.common import messages
 
