@@ -44,7 +44,7 @@ def key_labels(labels: DataFrame) -> DataFrame:
 
 def pipeline() -> Pipeline:
     chars = SQLTransformer(
-        statement="SELECT *, regexp_extract_all(coalesce(message, ''), '(?s).', 0) AS chars FROM __THIS__"
+        statement="SELECT *, if(message <> '', split(message, ''), cast(array() AS array<string>)) AS chars FROM __THIS__"
     )
     pairs = NGram(n=2, inputCol="chars", outputCol="pairs")
     grams = SQLTransformer(statement="SELECT *, concat(chars, pairs) AS grams FROM __THIS__")

@@ -96,6 +96,14 @@ def test_looked_up_weights_give_the_models_own_predictions(spark, moods):
     assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
 
 
+def test_characters_are_split_without_a_pattern(spark):
+    # Made up for the test.
+    texts = ["好 a\n𠀀", "", None, "😀"]
+    split = sentiment.pipeline().getStages()[0].transform(spark.createDataFrame([(t,) for t in texts], "message string"))
+    assert [r["chars"] for r in split.collect()] == [list(t or "") for t in texts]
+    assert "regexp" not in split._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_retention_by_hand(spark, sf0001):
     rows = [tuple(r) for r in activity.member_retention(spark, sf0001).collect()]
     msgs = cleaning.clean_logs(spark, sf0001).where("chat_group is not null").select("chat_group", last_number("sender").alias("m"), "log_file")
