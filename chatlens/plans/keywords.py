word_postings: gather word positions in more, not larger, tasks

Symptom: Building the word index spilled to disk on a longer log. Its tasks sort every word of their messages, and their number didn't follow the length of the log.
Evidence: Over 0.11 GB (1,969,960 log lines), 12 tasks gathered the positions and spilled 265 MB, about 2,400 MB per GB of input; an executor peaked at 2,219 MB.
Fix: Messages are dealt out to one task for every 32,768 log lines, in the shuffle that was there before.
Effect: at 1 GB of input CPU 3286 -> 3103 s, shuffle 5.14 -> 5.75 GB, spill 7.63 -> 0.00 GB, read 1.82 -> 1.97 GB, longest task 167 -> 27 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 19632 -> 15422 s, shuffle 32.75 -> 36.45 GB, spill 53.77 -> 0.00 GB, read 11.99 -> 12.23 GB, longest task 141 -> 36 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 3355 -> 2476 s, shuffle 5.14 -> 5.75 GB, spill 7.57 -> 0.00 GB, read 1.82 -> 1.97 GB, longest task 167 -> 22 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -17,6 +17,9 @@ from chatlens.sources import files, tables
 # Words grouped by message need no further shuffle, as these two are among their keys.
 MESSAGE_KEY = ["log_file", "line_no"]
 
+# Log lines whose words one task gathers on average, however long the log.
+TASK_LINES = 1 << 15
+
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.scan_lexicon(tables.read_user_dict(spark, data_dir))
@@ -258,7 +261,10 @@ def word_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     reads one partition.
     """
     out = run_folder(spark, "word_postings", out_dir)
-    toks = S.segment_full(_faceless_messages(spark, data_dir), lexicon(spark, data_dir), MESSAGE_KEY)
+    # Gathering positions sorts all words of a task, so tasks get more with the log, not larger.
+    tasks = tables.read_log_lines(spark, data_dir).count() // TASK_LINES + 1
+    msgs = _faceless_messages(spark, data_dir).repartition(tasks, *MESSAGE_KEY)
+    toks = S.segment_full(msgs, lexicon(spark, data_dir), MESSAGE_KEY)
     postings = toks.groupBy("word", "log_file", "line_no").agg(F.array_sort(F.collect_list("pos")).alias("positions"))
     postings = postings.withColumn("n", F.size("positions")).withColumn("first_char", F.substring("word", 1, 1))
     table = materialize(postings, f"{out}/postings", partition_by=["first_char"])

@@ -12,7 +12,7 @@ from chatlens.operators import keywords as K
 from chatlens.operators import logs as L
 from chatlens.operators import segment as S
 from chatlens.plans import keywords
-from test_cleaning import golden_lines
+from test_cleaning import golden_lines, log_frame
 
 # An invented lexicon, stop list and group list for the golden log.
 LEXICON = ["蓝牙", "蓝牙耳机", "耳机", "充电", "充电宝", "全新", "冰红茶", "红茶", "维生素E"]
@@ -146,6 +146,18 @@ def test_word_postings_law(spark, sf0001):
     assert postings.agg(F.sum("n")).first()[0] == toks.count()
 
 
+@pytest.mark.parametrize("task_lines", [1, 1 << 15])
+def test_word_postings_of_odd_messages(spark, scratch_dir, monkeypatch, task_lines):
+    # Made-up chat: a repeated word, a message without words, a continued one and lines before any header.
+    said = "[2024-01-01 10:00:00] [INFO]: 收到群 g(1) 内 u(2) 的消息: "
+    lines = ["耳机", "x (1)", f"{said}耳机a耳机 (2)", f"{said}[CQ:face,id=1] (3)", f"{said}买", "耳机 (4)"]
+    log_frame(spark, {"logs/a/2024-01-01.log": lines}, copies=2).write.parquet(f"{scratch_dir}/log_lines.parquet")
+    spark.createDataFrame([("耳机", 1), ("耳机", 2), (" ", 3)], "entry string, line_no long").write.parquet(f"{scratch_dir}/user_dict.parquet")
+    monkeypatch.setattr(keywords, "TASK_LINES", task_lines)
+    got = sorted((r.line_no, r.word, r.positions, r.n) for r in keywords.word_postings(spark, scratch_dir).collect())
+    assert got == [(1, "x", [2], 1), (1, "耳机", [0], 1), (3, "a", [2], 1), (3, "耳机", [0, 3], 2), (5, "买", [0], 1), (5, "耳机", [1], 1)]
+
+
 def test_cooccurrence_matches_pairs_by_brute_force(spark, sf0001):
     got = {(r.word_a, r.word_b): r.messages for r in keywords.word_cooccurrence(spark, sf0001, min_messages=2).collect()}
     msgs = K.watched(keywords.messages(spark, sf0001), keywords.watch_groups(spark, sf0001))

@@ -85,6 +85,17 @@ def test_words_are_grouped_by_message_without_a_shuffle(spark, sf0001):
     assert not re.search(r"hashpartitioning\(word#\d+, log_file", plan_of(df))
 
 
+def test_postings_are_gathered_in_more_tasks_for_a_longer_log(spark, sf0001, monkeypatch):
+    usual = sorted(keywords.word_postings(spark, sf0001).collect())
+    lines = spark.read.parquet(f"{sf0001}/log_lines.parquet").count()
+    monkeypatch.setattr(keywords, "TASK_LINES", lines // 20)
+    monkeypatch.setattr(keywords, "materialize", lambda df, *_, **__: df)
+    longer = keywords.word_postings(spark, sf0001)
+    # The messages are dealt out once, with the number of tasks that the log asks for.
+    assert re.findall(r"hashpartitioning\(log_file#\d+, line_no#\d+L, (\d+)\)", plan_of(longer).split("== Initial Plan ==")[0]) == ["21"]
+    assert sorted(longer.collect()) == usual
+
+
 def test_search_segments_the_messages_once(spark, sf0001):
     from chatlens.plans.search import search_messages
 
