@@ -22,7 +22,9 @@ def conversation_starts(messages: DataFrame, gap_seconds: int) -> DataFrame:
     begins when more than ``gap_seconds`` have passed since the message before.
     """
     day = F.floor(F.col("second") / DAY_SECONDS).alias("day")
-    moments = messages.select("chat_group", day, "second").distinct()
+    # The join below asks for keys that are not null. Asking both its sides for
+    # them here lets Spark shuffle the seconds once for the two.
+    moments = messages.select("chat_group", day, "second").where("chat_group is not null and day is not null").distinct()
     own = Window.partitionBy("chat_group", "day").orderBy("second")
     fresh = F.when(F.col("second") - F.lag("second").over(own) > gap_seconds, F.col("second"))
     marked = moments.withColumn("fresh", fresh)

@@ -43,7 +43,10 @@ def conversation_digests(
     folder = run_folder(spark, "conversation_digests", out_dir)
     timed = merged_messages(spark, data_dir).withColumn("second", F.unix_seconds(log_time_utc("log_time")))
     timed = materialize(timed.where("second is not null").select("chat_group", "second", "sender", "message"), f"{folder}/messages")
-    talks = timed.join(conversation_starts(timed, gap_minutes * 60), ["chat_group", "second"])
+    # Stored, as both the digests and the words need them. A start is never null; the
+    # words are asked for one that isn't, and would else shuffle the starts for themselves.
+    starts = materialize(conversation_starts(timed, gap_minutes * 60), f"{folder}/starts").where("start is not null")
+    talks = timed.join(starts, ["chat_group", "second"])
     by = ["chat_group", "start"]
     digests = talks.groupBy(*by).agg(
         F.max("second").alias("end"), F.count(F.lit(1)).alias("messages"), F.count_distinct("sender").alias("senders")

@@ -107,6 +107,13 @@ def test_conversations_cross_days_and_may_last_for_days(spark):
     assert [starts["rare", s] for s in (86_399, 86_400, 88_201, 400_000)] == [86_399, 86_399, 88_201, 400_000]
 
 
+def test_messages_without_group_or_time_open_no_conversation(spark):
+    # Made-up seconds, one of them twice.
+    rows = [("a", 5), ("a", 5), ("a", None), (None, 5), (None, None)]
+    got = conversation_starts(spark.createDataFrame(rows, "chat_group string, second bigint"), 1800).collect()
+    assert [tuple(r) for r in got] == [("a", 5, 5)]
+
+
 def test_event_days_equal_exact_fractions(spark, sf0001):
     messages = conversations.messages(spark, sf0001).where("chat_group is not null")
     rows = _with_words(spark, sf0001, messages.select("log_file", "line_no", "log_date", "chat_group", "message"), ["log_file", "line_no"])

@@ -110,6 +110,22 @@ def test_merged_messages_are_shuffled_once(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_conversation_starts_are_found_once(spark, sf0001):
+    from chatlens.operators.conversations import conversation_starts
+    from chatlens.plans.conversations import conversation_digests
+
+    def ran(df, exchange: str) -> int:
+        df.collect()  # the plan that ran, with the shuffles that Spark used again
+        return len(re.findall(exchange, df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]))
+
+    # Made-up seconds.
+    seconds = spark.range(1000).selectExpr("concat('group ', id % 7) chat_group", "id * 700 second")
+    assert ran(conversation_starts(seconds, 1800), r" Exchange hashpartitioning\(chat_group#\d+, day#\d+L, second") == 1
+    digests = conversation_digests(spark, sf0001)
+    assert any("/starts/" in f for f in digests.inputFiles())
+    assert "lag(" not in digests._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_long_and_short_word_lists_cover_alike(spark, monkeypatch):
     from chatlens.operators import segment as S
 
