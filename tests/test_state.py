@@ -129,6 +129,30 @@ def test_stream_restart_gives_batch_result_without_duplicates(spark, odd, scratc
     assert not incremental.process(spark, root, tables.read_log_lines(spark, odd), batch_id=0)
 
 
+def test_a_run_reads_the_delivered_lines_twice(spark, sf0001, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = tables.read_log_lines(spark, sf0001)
+    # Once for its days and latest delivery, once to store the lines.
+    assert incremental.run_once(spark, f"{scratch_dir}/state", lines.mapInArrow(counted, lines.schema))
+    assert read.value == 2 * lines.count()
+
+
+def test_files_of_a_run_are_found_once(spark, sf0001, scratch_dir):
+    read, root = [], f"{scratch_dir}/state"
+    lines = tables.read_log_lines(spark, sf0001)
+    incremental.process(spark, root, lines, before_commit=lambda runs, days: read.extend(days.inputFiles()))
+    assert read and all("/files/" in f for f in read)
+    # The same lines again touch no file and change nothing.
+    before = helpers.rows_of(incremental.current_messages(spark, root))
+    assert incremental.process(spark, root, lines) and helpers.rows_of(incremental.current_messages(spark, root)) == before
+
+
 def test_late_line_reopens_its_record(spark, scratch_dir):
     from test_cleaning import log_frame
 
